@@ -4,7 +4,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from murai.session import DEFAULT_CONF
 
@@ -48,6 +48,8 @@ def duck(tables_dir: str, sql: str):
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
