@@ -262,3 +262,10 @@ def combine_corpora(spark: SparkSession, tables_dir: str, seed: int = 42) -> Dat
     a = s.filter(F.col("sample") == "a").drop("sample")
     b = s.filter(F.col("sample") == "b").drop("sample")
     return sa.combine_corpora(a, b)
+
+
+def read_libsvm(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The LibSVM file of the training set read back as label and dense features."""
+    base = root or work_dir(spark, "training-set")
+    prepare_training_set(spark, tables_dir, base)
+    return ff.read_libsvm(spark, f"{base}/libsvm")
