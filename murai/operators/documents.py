@@ -21,8 +21,8 @@ def with_time_keys(df: DataFrame, created_at: str = "created_at",
     return staged.withColumns(time_keys("tweet_timestamp"))
 
 
-def flatten_posts(posts: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
-    """Staged nested posts to the 31 flat fact columns, partition keys last."""
+def flatten_posts(posts: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS, keep: list[str] | None = None) -> DataFrame:
+    """Staged nested posts to the 31 flat fact columns, partition keys last (then ``keep``)."""
     keyed = with_time_keys(posts, offset_hours=offset_hours)
     cols: list[Column] = [
         F.col("id"), F.col("created_at"), F.col("tweet_timestamp"), F.col("source"), F.col("favorited"),
@@ -37,13 +37,13 @@ def flatten_posts(posts: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> D
     cols += [F.col("place.bounding_box.type").alias("place_bounding_box_type"),
              F.col("place.bounding_box.coordinates").alias("place_bounding_box_coordinates"),
              F.col("in_reply_to_screen_name"), F.col("hour_id"), F.col("month_id"), F.col("date_id")]
-    out = keyed.select(*cols)
-    assert out.columns == FACT_COLUMNS
+    out = keyed.select(*cols, *(keep or []))
+    assert out.columns[:len(FACT_COLUMNS)] == FACT_COLUMNS
     return out
 
 
-def search_documents(posts: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
-    """Staged posts to the 15 fields of the search collection, keyed ``<id>-<date_id>``."""
+def search_documents(posts: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS, keep: list[str] | None = None) -> DataFrame:
+    """Staged posts to the 15 fields of the search collection, keyed ``<id>-<date_id>`` (then ``keep``)."""
     keyed = with_time_keys(posts, offset_hours=offset_hours)
     return keyed.select(
         document_key("id", "date_id").alias("id"),
@@ -61,7 +61,8 @@ def search_documents(posts: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -
         F.col("month_id").cast("bigint").alias("month_id"),
         F.col("date_id").cast("bigint").alias("date_id"),
         F.col("hour_id").cast("bigint").alias("hour_id"),
-    ).select(*SEARCH_COLUMNS)
+        *[F.col(c) for c in (keep or [])],
+    ).select(*SEARCH_COLUMNS, *(keep or []))
 
 
 def split_invalid(df: DataFrame, required: list[str]) -> DataFrame:

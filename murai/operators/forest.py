@@ -87,12 +87,23 @@ def node_table(spark: SparkSession, model_path: str) -> DataFrame:
         F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold"))
 
 
+_LOADED: dict[tuple[str, str, tuple[str, ...]], Forest] = {}
+
+
 def load_forest(spark: SparkSession, model_path: str, features: list[str] = FEATURE_NAMES) -> Forest:
     """Load a saved forest with its node table (bounded by trees x nodes per tree).
 
     Node ids are assigned in pre-order, so leaves ordered by id are the
-    model's leaves from left to right.
+    model's leaves from left to right. A saved model folder is never
+    rewritten, so each is loaded once per application.
     """
+    key = (spark.sparkContext.applicationId, model_path, tuple(features))
+    if key not in _LOADED:
+        _LOADED[key] = _read_forest(spark, model_path, features)
+    return _LOADED[key]
+
+
+def _read_forest(spark: SparkSession, model_path: str, features: list[str]) -> Forest:
     model = RandomForestClassificationModel.load(model_path)
     rows = node_table(spark, model_path).collect()
     by_tree: dict[int, list[Node]] = {}

@@ -48,11 +48,12 @@ def field_terms(field: str, col: Column) -> Column:
     raise ValueError(f"field {field!r} is not analysed")
 
 
-def _analyze(docs: DataFrame, fields: list[str]) -> DataFrame:
+def _analyze(docs: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:
+    keep = keep or []
     per_field = F.array(*[F.struct(F.lit(f).alias("field"), field_terms(f, F.col(f)).alias("terms")) for f in fields])
-    exploded = docs.select("id", F.explode(per_field).alias("_f"))
-    return (exploded.select("id", F.col("_f.field").alias("field"), F.posexplode("_f.terms").alias("pos", "term"))
-            .select("id", "field", "term", F.col("pos").cast("int").alias("pos")))
+    exploded = docs.select("id", *keep, F.explode(per_field).alias("_f"))
+    return (exploded.select("id", *keep, F.col("_f.field").alias("field"), F.posexplode("_f.terms").alias("pos", "term"))
+            .select("id", "field", "term", F.col("pos").cast("int").alias("pos"), *keep))
 
 
 def analyze_text(docs: DataFrame) -> DataFrame:
@@ -70,9 +71,9 @@ def analyze_keyword(docs: DataFrame) -> DataFrame:
     return _analyze(docs, KEYWORD_FIELDS)
 
 
-def term_table(docs: DataFrame) -> DataFrame:
-    """All analysed fields of the documents as one term table."""
-    return _analyze(docs, TEXT_FIELDS + list(LIST_FIELDS) + KEYWORD_FIELDS)
+def term_table(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """All analysed fields of the documents as one term table (plus ``keep`` columns)."""
+    return _analyze(docs, TEXT_FIELDS + list(LIST_FIELDS) + KEYWORD_FIELDS, keep)
 
 
 def analyze_query(spark: SparkSession, field: str, query: str) -> list[str]:

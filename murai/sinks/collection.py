@@ -30,10 +30,15 @@ def latest_per_key(df: DataFrame, key: str = "id", version: str = VERSION,
     return best.select("_doc.*")
 
 
-def append_versions(docs: DataFrame, path: str, batch_id: int, version: Column | None = None) -> None:
-    """Append a batch of documents; writing the same batch again replaces it."""
-    v = version if version is not None else F.lit(int(batch_id)).cast("bigint")
-    out = docs.withColumn(VERSION, v).withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
+def append_versions(docs: DataFrame, path: str, batch_id, version: Column | None = None) -> None:
+    """Append a batch of documents; writing the same batch again replaces it.
+
+    ``batch_id`` is a number or a column (several batches written together);
+    the version defaults to the batch id.
+    """
+    b = (batch_id if isinstance(batch_id, Column) else F.lit(int(batch_id))).cast("bigint")
+    v = version if version is not None else b
+    out = docs.withColumn(VERSION, v).withColumn(BATCH, b)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH).parquet(path))
 
