@@ -24,10 +24,11 @@ def latest_per_key(df: DataFrame, key: str = "id", version: str = VERSION,
     row, so the survivor does not depend on partitioning.
     """
     cols = [c for c in df.columns]
+    rest = [c for c in cols if c != key]
     order = F.struct(F.col(version).alias("v"), *[p.alias(f"p{i}") for i, p in enumerate(prefer or [])],
                      F.xxhash64(*cols).alias("h"))
-    best = df.groupBy(key).agg(F.max_by(F.struct(*cols), order).alias("_doc"))
-    return best.select("_doc.*")
+    best = df.groupBy(key).agg(F.max_by(F.struct(*rest), order).alias("_doc"))
+    return best.select(key, *[F.col(f"_doc.{c}").alias(c) for c in rest]).select(*cols)
 
 
 def append_versions(docs: DataFrame, path: str, batch_id, version: Column | None = None) -> None:
