@@ -33,3 +33,20 @@ def send_requests(requests: DataFrame, sender: Callable[[str], None]) -> None:
         for r in rows:
             sender(r["body"])
     requests.select("body").foreachPartition(run)
+
+
+def folder_sender(folder: str) -> Callable[[str], None]:
+    """A sender that writes each request body to its own file in a mounted folder.
+
+    Useful where the receiving service reads a shared drop folder, and for
+    local runs; a service endpoint is reached with an HTTP sender instead.
+    """
+    def send(body: str) -> None:
+        import os
+        import uuid
+        os.makedirs(folder, exist_ok=True)
+        target = os.path.join(folder, f"{uuid.uuid4().hex}.json")
+        with open(target + ".part", "w", encoding="utf-8") as fh:
+            fh.write(body)
+        os.replace(target + ".part", target)
+    return send

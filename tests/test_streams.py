@@ -63,3 +63,25 @@ def test_publish_and_collect(spark, tables_dir, tmp_path):
     back = out.select("id", F.from_json("value", POST_SCHEMA).alias("p")).select("id", "p.text")
     posts = read_table(spark, tables_dir, "post_feed").select("id", F.regexp_replace("text", "[\r\n]", " ").alias("text"))
     assert back.join(posts, ["id", "text"], "left_anti").count() == 0
+
+
+def test_score_stream_sends_json_batches(spark, tables_dir, tmp_path):
+    from pathlib import Path
+    from murai.sinks.json_batches import folder_sender
+    drop = tmp_path / "drop"
+    docs = st.score_stream(spark, tables_dir, str(tmp_path / "s2"), sender=folder_sender(str(drop)))
+    bodies = [json.loads(p.read_text()) for p in Path(drop).glob("*.json")]
+    assert all(1 <= len(b) <= 100 for b in bodies)
+    sent = [d for b in bodies for d in b]
+    assert len({d["id"] for d in sent}) == docs.count()
+
+
+def test_read_landing_files(spark, tmp_path):
+    from murai.sources.landing import read_landing_files
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # made-up landing files: one finished, one still open
+    (folder / "FlumeData.1").write_text('{"id": 1}\n\n{"id": 2}\n')
+    (folder / "FlumeData.2.tmp").write_text('{"id": 3}\n')
+    rows = sorted((r.file_name, r.line_no, r.line) for r in read_landing_files(spark, str(folder)).collect())
+    assert rows[:3] == [("FlumeData.1", 1, '{"id": 1}'), ("FlumeData.1", 2, ""), ("FlumeData.1", 3, '{"id": 2}')]
