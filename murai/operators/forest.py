@@ -115,7 +115,7 @@ def _read_forest(spark: SparkSession, model_path: str, features: list[str]) -> F
 
 
 def save_forest(model: RandomForestClassificationModel, path: str) -> str:
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return path
 
 

@@ -20,6 +20,7 @@ from murai.plans.training import trained_model
 from murai.schemas import POST_SCHEMA, SENTIMENT_COLUMNS
 from murai.session import work_dir
 from murai.sinks.collection import read_latest
+from murai.sinks.warehouse import append_committed, read_committed
 from murai.streaming import landing as ln
 from murai.streaming import topic as tp
 from murai.streaming.runner import run_stream
@@ -36,11 +37,10 @@ def read_post_stream(spark: SparkSession, tables_dir: str, root: str | None = No
     base = root or work_dir(spark, "topic-copy")
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{base}/records"))
+        append_committed(batch, f"{base}/records", batch_id, partition_col="write_id")
 
     run_stream(topic_stream(spark, tables_dir), keep, f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/records").select(*tp.RECORD_COLUMNS)
+    return read_committed(spark, f"{base}/records", "write_id").select(*tp.RECORD_COLUMNS)
 
 
 def score_stream(spark: SparkSession, tables_dir: str, root: str | None = None, sender=None,

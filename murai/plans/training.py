@@ -62,7 +62,7 @@ def train(spark: SparkSession, tables_dir: str, root: str | None = None, seed: i
     keyed = sa.with_random_keys(feature_table(spark, tables_dir), seed)
     u = sa.uniform(F.col(sa.KEY1))
     split = keyed.withColumn("part", F.when(u < TRAIN_SHARE, F.lit("train")).otherwise(F.lit("test")))
-    split.write.mode("overwrite").parquet(f"{base}/split")
+    split.write.parquet(f"{base}/split")
     split = spark.read.parquet(f"{base}/split")
     model = fit_forest(split.filter(F.col("part") == "train"))
     path = fo.save_forest(model, f"{base}/forest")
@@ -182,7 +182,7 @@ def compare_feature_sets(spark: SparkSession, tables_dir: str, seed: int = 1234)
     keyed = sa.exact_split(feature_table(spark, tables_dir), 80, seed)
     keyed = keyed.withColumns({sa.KEY1: F.xxhash64(F.lit(seed), *[F.col(c) for c in keyed.columns if c != "part"]),
                                sa.KEY2: F.xxhash64(F.lit(seed + 1), *[F.col(c) for c in keyed.columns if c != "part"])})
-    keyed.write.mode("overwrite").parquet(f"{base}/split")
+    keyed.write.parquet(f"{base}/split")
     split = spark.read.parquet(f"{base}/split")
     train_part, test = split.filter(F.col("part") == "train"), split.filter(F.col("part") == "test")
     out = []
@@ -211,7 +211,7 @@ def prepare_training_set(spark: SparkSession, tables_dir: str, root: str | None
     """The feature table, also written as CSV with one header line and as LibSVM."""
     base = root or work_dir(spark, "training-set")
     rows = feature_table(spark, tables_dir)
-    rows.write.mode("overwrite").parquet(f"{base}/table")
+    rows.write.parquet(f"{base}/table")
     rows = spark.read.parquet(f"{base}/table")
     ff.write_feature_csv(rows, f"{base}/csv")
     ff.write_libsvm(rows, f"{base}/libsvm")

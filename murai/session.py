@@ -12,7 +12,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
@@ -21,8 +20,7 @@ def build_session(app_name: str = "murai", master: str | None = None, conf: dict
     """Create or reuse a session with the settings every job relies on.
 
     All time keys are computed from UTC instants, so the session time zone is
-    pinned to UTC; dynamic partition overwrite makes retried writes replace
-    only their own partitions.
+    pinned to UTC.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -37,7 +35,6 @@ def build_session(app_name: str = "murai", master: str | None = None, conf: dict
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs need to an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return spark
 
 

@@ -1,10 +1,10 @@
 """Keyed document collections kept as appended versions.
 
-A write appends its documents under its own batch folder with a version
-number; a reader keeps, per key, the document with the highest version. A
-retried batch overwrites only its own folder, so replays add nothing, and
-resolving the latest version is a partial aggregation that a hot key cannot
-overload.
+A write appends its documents under a fresh attempt of its batch with a
+version number, then commits the attempt; a reader keeps, per key, the
+document with the highest version among committed attempts. A replayed
+batch commits a new attempt, so it adds nothing, and resolving the latest
+version is a partial aggregation that a hot key cannot overload.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murai.sinks.commits import CommitLog, attempt_value, new_attempt
+
 VERSION = "_version_"
-BATCH = "batch_id"
+BATCH = "write_id"
 
 
 def latest_per_key(df: DataFrame, key: str = "id", version: str = VERSION,
@@ -31,22 +33,26 @@ def latest_per_key(df: DataFrame, key: str = "id", version: str = VERSION,
     return best.select(key, *[F.col(f"_doc.{c}").alias(c) for c in rest]).select(*cols)
 
 
-def append_versions(docs: DataFrame, path: str, batch_id, version: Column | None = None) -> None:
-    """Append a batch of documents; writing the same batch again replaces it.
+def append_versions(docs: DataFrame, path: str, batch_id, version: Column | None = None,
+                    keys: list[int] | None = None) -> str:
+    """Append a batch of documents and commit it; writing the same batch again replaces it.
 
-    ``batch_id`` is a number or a column (several batches written together);
-    the version defaults to the batch id.
+    ``batch_id`` is a number or a column (several batches written together,
+    listed in ``keys``); the version defaults to the batch id.
     """
     b = (batch_id if isinstance(batch_id, Column) else F.lit(int(batch_id))).cast("bigint")
     v = version if version is not None else b
-    out = docs.withColumn(VERSION, v).withColumn(BATCH, b)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(path))
+    attempt = new_attempt()
+    out = docs.withColumn(VERSION, v).withColumn(BATCH, attempt_value(b, attempt))
+    out.write.mode("append").partitionBy(BATCH).parquet(path)
+    committed = keys if keys is not None else ([] if isinstance(batch_id, Column) else [int(batch_id)])
+    CommitLog(docs.sparkSession, path).commit(committed, attempt)
+    return attempt
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored version, without the batch folder column."""
-    return spark.read.parquet(path).drop(BATCH)
+    """Every committed version, without the write folder column."""
+    return CommitLog(spark, path).visible(spark.read.parquet(path), BATCH).drop(BATCH)
 
 
 def read_latest(spark: SparkSession, path: str, key: str = "id", prefer: list[Column] | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murai.functions.payload import decode_payload, extract_json
+from murai.sinks.commits import CommitLog, attempt_value, new_attempt
 
 ROLL_LINES = 10_000
 ROLL_SECONDS = 300
@@ -42,15 +43,21 @@ def roll_files(lines: DataFrame, batch_id: int, roll_lines: int = ROLL_LINES,
 
 
 def land_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
-    """Write one micro-batch of records as landing files; a replay rewrites the same files."""
-    files = roll_files(landing_lines(batch), batch_id)
-    (files.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("file_name", "line")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").text(folder))
+    """Write one micro-batch of records as landing files, then commit them.
+
+    A replayed batch writes and commits a new attempt, which replaces the
+    earlier one for readers.
+    """
+    attempt = new_attempt()
+    files = roll_files(landing_lines(batch), batch_id).withColumn("write_id", attempt_value(batch_id, attempt))
+    (files.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("write_id", "file_name", "line")
+     .write.mode("append").partitionBy("write_id", "file_name").text(folder))
+    CommitLog(batch.sparkSession, folder).commit([batch_id], attempt)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing files written by ``land_batch``: (file_name, line_no, line)."""
-    whole = spark.read.text(folder, wholetext=True)
+    """Committed landing files written by ``land_batch``: (file_name, line_no, line)."""
+    whole = CommitLog(spark, folder).visible(spark.read.text(folder, wholetext=True), "write_id")
     lines = whole.select("file_name", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n"))
                          .alias("pos", "line"))
     return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")

@@ -21,7 +21,8 @@ from murai.operators.features import extract_features
 from murai.operators.forest import Forest, vote
 from murai.operators.lexicon_sets import LexiconSets
 from murai.schemas import SENTIMENT_COLUMNS, STREAM_POST_SCHEMA
-from murai.sinks.collection import append_versions
+from murai.sinks.collection import BATCH, append_versions
+from murai.sinks.warehouse import append_committed
 from murai.sinks.json_batches import json_requests, send_requests
 
 
@@ -48,13 +49,13 @@ def score_batch(batch: DataFrame, batch_id: int, lexicon: LexiconSets, forest: F
                 quarantine: str, sender: Callable[[str], None] | None = None, batch_size: int = 100) -> None:
     """Write one micro-batch: quarantine, upsert documents, then send them."""
     parsed = parse_records(batch).persist()
-    (parsed.filter(F.col("reason").isNotNull())
-     .select("topic_partition", "record_offset", "record_ts", "value", "reason")
-     .withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
+    rejected = parsed.filter(F.col("reason").isNotNull()).select(
+        "topic_partition", "record_offset", "record_ts", "value", "reason")
+    append_committed(rejected, quarantine, batch_id, partition_col="write_id")
     docs = score_posts(parsed.filter(F.col("reason").isNull()), lexicon, forest).select(*SENTIMENT_COLUMNS)
-    append_versions(docs, collection, batch_id)
+    attempt = append_versions(docs, collection, batch_id)
     if sender is not None:
-        stored = docs.sparkSession.read.parquet(f"{collection}/batch_id={int(batch_id)}").select(*SENTIMENT_COLUMNS)
+        folder = f"{collection}/{BATCH}={int(batch_id):012d}.{attempt}"
+        stored = docs.sparkSession.read.parquet(folder).select(*SENTIMENT_COLUMNS)
         send_requests(json_requests(stored, document_json(stored), batch_size), sender)
     parsed.unpersist()

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from murai.sinks.commits import CommitLog, attempt_value, new_attempt
+
 TOPIC_SCHEMA = T.StructType([
     T.StructField("topic_partition", T.IntegerType()),
     T.StructField("record_offset", T.LongType()),
@@ -49,14 +51,16 @@ def write_kafka(df: DataFrame, servers: str, topic: str) -> None:
 
 
 def write_records(df: DataFrame, folder: str, publish_id: int, partitions: int = TOPIC_PARTITIONS) -> None:
-    """Publish ``value`` rows to a record folder; publishing the same id again replaces it."""
+    """Publish ``value`` rows to a record folder; publishing the same id again replaces it for readers."""
     extra = [c for c in df.columns if c != "value"]
+    attempt = new_attempt()
     out = df.select(F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int").alias("topic_partition"),
                     F.lit(None).cast("binary").alias("key"), "value", *extra,
-                    F.current_timestamp().alias("record_ts"), F.lit(int(publish_id)).alias("publish_id"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("publish_id").parquet(folder))
+                    F.current_timestamp().alias("record_ts"), attempt_value(publish_id, attempt).alias("write_id"))
+    out.write.mode("append").partitionBy("write_id").parquet(folder)
+    CommitLog(df.sparkSession, folder).commit([publish_id], attempt)
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder)
+    """The committed records of a record folder."""
+    return CommitLog(spark, folder).visible(spark.read.parquet(folder), "write_id")

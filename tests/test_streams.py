@@ -34,7 +34,8 @@ def test_score_stream_matches_batch_scoring(spark, tables_dir, tmp_path):
     by_text = {r.text: r.sentiment for r in batch.collect()}
     assert set(r.id for r in docs.collect()) == set(r.id for r in batch.collect())
     assert all(by_text[r.text] == r.sentiment for r in docs.collect())
-    quarantined = spark.read.parquet(f"{root}/quarantine")
+    from murai.sinks.warehouse import read_committed
+    quarantined = read_committed(spark, f"{root}/quarantine", "write_id")
     assert quarantined.filter("reason IS NULL").count() == 0
     assert quarantined.count() > 0
 
@@ -54,7 +55,8 @@ def test_publish_and_collect(spark, tables_dir, tmp_path):
     lines = read_table(spark, tables_dir, "feed_lines").filter("line <> ''")
     assert pub.count() == lines.count()
     st.publish_posts(spark, tables_dir, str(tmp_path / "p"))
-    assert spark.read.parquet(str(tmp_path / "p" / "records")).count() == lines.count()
+    from murai.streaming.topic import read_records
+    assert read_records(spark, str(tmp_path / "p" / "records")).count() == lines.count()
     out = st.collect_feed(spark, tables_dir, str(tmp_path / "c"))
     for r in out.limit(200).collect():
         assert "\\n" not in r.value and "\n" not in r.value
