@@ -62,12 +62,21 @@ def emoticon_count_columns(folded: Column) -> dict[str, Column]:
     return {"emoji_positive": _count_dotline(folded, HAPPY), "emoji_negative": negative}
 
 
-def language_columns(text: Column, lexicon: LexiconSets) -> dict[str, Column]:
-    words = F.array_distinct(tokens(text))
+WORDS = "_words"
+TOKENS = "_tokens"
+
+
+def with_words(df: DataFrame, text: str = "text") -> DataFrame:
+    """Stage the distinct cleaned lower-case tokens of ``text`` as a column."""
+    return df.withColumn(WORDS, F.array_distinct(tokens(text)))
+
+
+def language_columns(lexicon: LexiconSets) -> dict[str, Column]:
+    """Word count and lexicon totals over the staged distinct words."""
     return {
-        "number_of_words": F.size(words).cast("double"),
-        "positive_score": lexicon.total(words, None, 1).cast("double"),
-        "negative_score": lexicon.total(words, None, -1).cast("double"),
+        "number_of_words": F.size(WORDS).cast("double"),
+        "positive_score": lexicon.total(WORDS, None, 1).cast("double"),
+        "negative_score": lexicon.total(WORDS, None, -1).cast("double"),
     }
 
 
@@ -91,45 +100,38 @@ def emoticon_counts(df: DataFrame, text: str = "text") -> DataFrame:
 
 def language_features(df: DataFrame, lexicon: LexiconSets, text: str = "text") -> DataFrame:
     """Distinct cleaned words and their positive and negative totals over all lexicons."""
-    cols = language_columns(F.col(text), lexicon)
-    return df.select("*", *[c.alias(n) for n, c in cols.items()])
-
-
-def feature_columns(text, lexicon: LexiconSets) -> dict[str, Column]:
-    """The 15 model inputs of a text column, in fixed order."""
-    t = F.col(text) if isinstance(text, str) else text
-    folded = fold_ascii(t)
-    cols = {**char_count_columns(folded), **language_columns(t, lexicon),
-            **social_count_columns(folded), **emoticon_count_columns(folded)}
-    return {n: cols[n] for n in FEATURE_NAMES}
+    cols = language_columns(lexicon)
+    return with_words(df, text).select(*df.columns, *[c.alias(n) for n, c in cols.items()])
 
 
 def extract_features(df: DataFrame, lexicon: LexiconSets, text: str = "text") -> DataFrame:
     """Append the 15 model features, as doubles, in fixed order."""
-    cols = feature_columns(text, lexicon)
-    return df.select("*", *[c.alias(n) for n, c in cols.items()])
+    folded = fold_ascii(F.col(text))
+    cols = {**char_count_columns(folded), **language_columns(lexicon),
+            **social_count_columns(folded), **emoticon_count_columns(folded)}
+    return with_words(df, text).select(*df.columns, *[cols[n].alias(n) for n in FEATURE_NAMES])
 
 
 def polarity_scores(df: DataFrame, lexicon: LexiconSets, key: str = "id", text: str = "text") -> DataFrame:
     """Per row and lexicon: positive and negative totals over all tokens, repeats counted."""
-    toks = tokens(text)
     per_lexicon = F.array(*[
         F.struct(F.lit(lex).alias("lexicon"),
-                 lexicon.total(toks, [lex], 1).cast("double").alias("positive"),
-                 lexicon.total(toks, [lex], -1).cast("double").alias("negative"))
+                 lexicon.total(TOKENS, [lex], 1).cast("double").alias("positive"),
+                 lexicon.total(TOKENS, [lex], -1).cast("double").alias("negative"))
         for lex in lexicon.names])
-    return df.select(key, F.explode(per_lexicon).alias("_s")).select(key, "_s.*")
+    staged = df.select(key, tokens(text).alias(TOKENS))
+    return staged.select(key, F.explode(per_lexicon).alias("_s")).select(key, "_s.*")
 
 
 def mean_score(df: DataFrame, lexicon: LexiconSets, key: str = "id", text: str = "text") -> DataFrame:
     """Per row and lexicon: mean of the non-zero scores of its tokens; NULL without one."""
-    toks = tokens(text)
     per_lexicon = F.array(*[
         F.struct(F.lit(lex).alias("lexicon"),
-                 F.try_divide((lexicon.total(toks, [lex], 1) + lexicon.total(toks, [lex], -1)).cast("double"),
-                              lexicon.matches(toks, lex)).alias("mean_score"))
+                 F.try_divide(lexicon.total(TOKENS, [lex], 0).cast("double"),
+                              lexicon.matches(TOKENS, lex)).alias("mean_score"))
         for lex in lexicon.names])
-    return df.select(key, F.explode(per_lexicon).alias("_s")).select(key, "_s.*")
+    staged = df.select(key, tokens(text).alias(TOKENS))
+    return staged.select(key, F.explode(per_lexicon).alias("_s")).select(key, "_s.*")
 
 
 def _gram_counts(grams: Column) -> Column:

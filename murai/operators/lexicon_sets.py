@@ -26,11 +26,11 @@ class LexiconSets:
     @classmethod
     def from_table(cls, table: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> "LexiconSets":
         nonzero = table.filter(F.col("score") != 0).select("lexicon", "word", "score")
-        n = nonzero.count()
-        if n > max_words:
-            raise ValueError(f"lexicon has {n} scored words, more than the {max_words} that set lookups allow")
+        rows = nonzero.limit(max_words + 1).collect()
+        if len(rows) > max_words:
+            raise ValueError(f"lexicon has more than the {max_words} scored words that set lookups allow")
         sets: dict[str, dict[int, list[str]]] = {}
-        for row in nonzero.collect():
+        for row in rows:
             sets.setdefault(row["lexicon"], {}).setdefault(int(row["score"]), []).append(row["word"])
         return cls({lex: {s: tuple(sorted(ws)) for s, ws in by.items()} for lex, by in sets.items()})
 
@@ -38,22 +38,29 @@ class LexiconSets:
     def names(self) -> list[str]:
         return sorted(self.sets)
 
-    def score_of(self, word: Column, lexicon: str, sign: int = 0) -> Column:
-        """Score of ``word`` in ``lexicon`` (0 when absent); sign>0 keeps positives, sign<0 negatives."""
-        expr = None
+    def score_sql(self, var: str, lexicon: str, sign: int = 0) -> str:
+        """SQL for the score of ``var`` in ``lexicon`` (0 when absent); sign>0 keeps positives, sign<0 negatives."""
+        arms = []
         for score, words in sorted(self.sets.get(lexicon, {}).items()):
             if (sign > 0 and score < 0) or (sign < 0 and score > 0):
                 continue
-            expr = (F.when(word.isin(*words), F.lit(score)) if expr is None
-                    else expr.when(word.isin(*words), F.lit(score)))
-        return F.lit(0) if expr is None else expr.otherwise(F.lit(0))
+            arms.append(f"WHEN {var} IN ({', '.join(_sql_string(w) for w in words)}) THEN {score}")
+        return f"(CASE {' '.join(arms)} ELSE 0 END)" if arms else "0"
 
-    def total(self, words: Column, lexicons: list[str] | None, sign: int) -> Column:
-        """Sum over the array ``words`` of their scores of one sign, over the given lexicons."""
+    def total(self, array_col: str, lexicons: list[str] | None, sign: int) -> Column:
+        """Sum over the array column ``array_col`` of its scores of one sign, over the given lexicons.
+
+        The expression is handed to Spark as SQL text, so even a large word
+        list costs one parse rather than one call per word.
+        """
         lexs = lexicons if lexicons is not None else self.names
-        return F.aggregate(words, F.lit(0).cast("bigint"),
-                           lambda acc, w: acc + sum((self.score_of(w, lex, sign) for lex in lexs), F.lit(0)))
+        body = " + ".join(self.score_sql("w", lex, sign) for lex in lexs) or "0"
+        return F.expr(f"aggregate(`{array_col}`, CAST(0 AS BIGINT), (acc, w) -> acc + {body})")
+
+    def matches(self, array_col: str, lexicon: str) -> Column:
+        """How many elements of ``array_col`` have a non-zero score in ``lexicon``."""
+        return F.expr(f"size(filter(`{array_col}`, w -> {self.score_sql('w', lexicon)} <> 0))")
+
 
-    def matches(self, words: Column, lexicon: str) -> Column:
-        """How many elements of ``words`` have a non-zero score in ``lexicon``."""
-        return F.size(F.filter(words, lambda w: self.score_of(w, lexicon) != 0))
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
