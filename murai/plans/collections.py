@@ -36,7 +36,8 @@ def latest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 UPSERT_DOCUMENTS_SQL = """
-SELECT * FROM sentiment_doc_log QUALIFY row_number() OVER (PARTITION BY id ORDER BY _version_ DESC) = 1
+SELECT id, created_at AT TIME ZONE 'UTC' AS created_at, date_id, hour_id, text, sentiment, _version_
+FROM sentiment_doc_log QUALIFY row_number() OVER (PARTITION BY id ORDER BY _version_ DESC) = 1
 """
 
 

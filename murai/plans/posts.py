@@ -26,7 +26,8 @@ def parse_created_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _posts(spark, tables_dir).select("id", "created_at", parse_expr("created_at").alias("created_utc"))
 
 
-PARSE_CREATED_AT_SQL = f"SELECT id, created_at, {q.created_utc('created_at')} AS created_utc FROM post_feed"
+PARSE_CREATED_AT_SQL = (f"SELECT id, created_at, ({q.created_utc('created_at')}) AT TIME ZONE 'UTC' AS created_utc "
+                        "FROM post_feed")
 
 
 def local_time_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,6 +58,11 @@ class CommitLog:
         return log.groupBy("key").agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
 
     def visible(self, df: DataFrame, column: str) -> DataFrame:
-        """Rows of ``df`` whose attempt column holds a committed attempt."""
+        """Rows of ``df`` whose attempt column holds a committed attempt.
+
+        All rows of one write share one attempt value, so the filter must
+        not shuffle by it: the log, one short row per committed key, is
+        broadcast, which also lets Spark prune the attempt partitions.
+        """
         committed = self.current().select(F.col("attempt").alias(column))
-        return df.join(committed, column, "left_semi")
+        return df.join(F.broadcast(committed), column, "left_semi")
