@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from murai.functions.payload import decode_payload, extract_json
 from murai.operators.documents import document_json, sentiment_documents
@@ -21,6 +22,7 @@ from murai.operators.features import extract_features
 from murai.operators.forest import Forest, vote
 from murai.operators.lexicon_sets import LexiconSets
 from murai.schemas import SENTIMENT_COLUMNS, STREAM_POST_SCHEMA
+from murai.sources.posts import is_json_object
 from murai.sinks.collection import BATCH, append_versions
 from murai.sinks.warehouse import append_committed
 from murai.sinks.json_batches import json_requests, send_requests
@@ -29,14 +31,17 @@ from murai.sinks.json_batches import json_requests, send_requests
 def parse_records(records: DataFrame) -> DataFrame:
     """Add json, id, created_at, text and a quarantine ``reason`` (NULL when the record is usable)."""
     decoded = records.withColumn("json", extract_json(decode_payload("value")))
-    ok_json = F.try_parse_json("json").isNotNull() & F.ltrim("json").startswith("{")
-    parsed = decoded.withColumn("_p", F.when(ok_json, F.from_json("json", STREAM_POST_SCHEMA)))
+    schema = T.StructType(list(STREAM_POST_SCHEMA.fields) + [T.StructField("_corrupt", T.StringType())])
+    first = decoded.withColumn("_p", F.from_json("json", schema, {"mode": "PERMISSIVE",
+                                                                 "columnNameOfCorruptRecord": "_corrupt"}))
+    ok_json = F.col("_p").isNotNull() & (F.col("_p._corrupt").isNull() | is_json_object("json"))
+    parsed = first.withColumn("_p", F.when(ok_json, F.col("_p")))
     reason = (F.when(F.col("value").isNull(), F.lit("no value"))
               .when(F.col("json").isNull(), F.lit("no braces"))
               .when(~ok_json, F.lit("corrupt json"))
               .when(F.col("_p.id").isNull(), F.lit("no id"))
               .when(F.col("_p.text").isNull(), F.lit("no text")))
-    return parsed.select("*", "_p.id", "_p.created_at", "_p.text", reason.alias("reason")).drop("_p")
+    return parsed.select(*decoded.columns, "_p.id", "_p.created_at", "_p.text", reason.alias("reason"))
 
 
 def score_posts(posts: DataFrame, lexicon: LexiconSets, forest: Forest) -> DataFrame:
