@@ -54,3 +54,15 @@ def read_posts_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = table(spark, tables_dir, "feed_lines")
     _, rejects = parse_posts(lines, keep=["file_name", "line_no"])
     return rejects
+
+
+def _read_posts_sql() -> str:
+    from murai.plans.load import _POST_STRUCTURE
+    return f"""
+SELECT file_name, line_no, p.* FROM (
+  SELECT file_name, line_no, json_transform(line, '{_POST_STRUCTURE}') AS p FROM feed_lines
+  WHERE json_valid(line) AND json_type(line) = 'OBJECT')
+"""
+
+
+READ_POSTS_SQL = _read_posts_sql()

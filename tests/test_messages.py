@@ -90,3 +90,15 @@ def test_read_posts_splits_rejects(spark, tables_dir):
         assert (k in by_key) == isinstance(obj, dict)
         if isinstance(obj, dict) and isinstance(obj.get("text"), str):
             assert by_key[k].text == obj["text"]
+
+
+def test_read_posts_matches_sql(spark, tables_dir, odd_dir):
+    from tests.conftest import assert_same_as_sql
+    for d in (tables_dir, odd_dir):
+        assert_same_as_sql(mm.read_posts(spark, d), mm.READ_POSTS_SQL, d)
+
+
+def test_load_cycle_matches_sql_on_odd_rows(spark, odd_dir, tmp_path):
+    from murai.plans import load as ld
+    from tests.conftest import assert_same_as_sql
+    assert_same_as_sql(ld.load_cycle(spark, odd_dir, str(tmp_path / "lc"), "20160701"), ld.LOAD_CYCLE_SQL, odd_dir)
