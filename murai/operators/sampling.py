@@ -21,7 +21,7 @@ KEY2 = "_r2"
 COPY_CHUNK = 100_000
 
 
-def number_copies(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+def number_copies(df: DataFrame, cols: list[str] | None = None, chunk: int = COPY_CHUNK) -> DataFrame:
     """Give each of ``n`` identical rows a distinct ``copy_no`` from 0 to n - 1.
 
     Identical rows are counted by a partial aggregation, then re-expanded.
@@ -30,13 +30,13 @@ def number_copies(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """
     cols = cols or df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    small = counted.filter(F.col("_n") <= COPY_CHUNK).select(
+    small = counted.filter(F.col("_n") <= chunk).select(
         *cols, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1)).alias(COPY))
-    chunks = counted.filter(F.col("_n") > COPY_CHUNK).select(
-        *cols, "_n", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / COPY_CHUNK))).alias("_c"))
+    chunks = counted.filter(F.col("_n") > chunk).select(
+        *cols, "_n", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / chunk))).alias("_c"))
     spread = chunks.repartition(F.xxhash64(*cols, "_c"))
     large = spread.select(*cols, F.explode(F.sequence(
-        F.col("_c") * COPY_CHUNK, F.least(F.col("_n"), (F.col("_c") + 1) * COPY_CHUNK) - 1)).alias(COPY))
+        F.col("_c") * chunk, F.least(F.col("_n"), (F.col("_c") + 1) * chunk) - 1)).alias(COPY))
     return small.unionByName(large)
 
 
