@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from murai.functions import payload as pl
 from murai.operators.documents import project_posts as project_posts_op

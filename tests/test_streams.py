@@ -26,7 +26,6 @@ def test_score_stream_matches_batch_scoring(spark, tables_dir, tmp_path):
     assert rows_of(again) == rows_of(docs)
     from murai.operators.forest import load_forest
     from murai.plans.inputs import lexicon_sets
-    from murai.sinks.collection import latest_per_key
     from murai.streaming.scoring import parse_records, score_posts
     records = read_table(spark, tables_dir, "topic_records")
     forest = load_forest(spark, tr.trained_model(spark, tables_dir).path)

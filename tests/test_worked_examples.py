@@ -92,3 +92,21 @@ def test_feature_plan_has_no_python_and_no_exchange(spark, lexicon):
     df = spark.createDataFrame([(1, "x")], "id int, text string")
     plan = extract_features(df, lexicon)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_feed_filter_terms_and_box(spark):
+    from murai.operators.filters import box_match, term_match
+    rows = [("#msia today", None), ("MSIA!", None), ("Malaysia's best", None), ("malaysian food", None),
+            ("nothing", "[[[104.53,6.72],[105,6.72],[105,7],[104.53,7]]]"),
+            ("nothing", "[[[2.2,48.8],[2.4,48.8],[2.4,48.9],[2.2,48.9]]]"), (None, "not json")]
+    df = spark.createDataFrame(rows, "text string, coords string")
+    got = [(r.t, r.b) for r in df.select(term_match(F.col("text")).alias("t"), box_match(F.col("coords")).alias("b")).collect()]
+    assert [t for t, _ in got] == [True, True, True, False, False, False, None]
+    assert [b for _, b in got] == [None, None, None, None, True, False, None]
+
+
+def test_split_invalid_reasons(spark):
+    from murai.operators.documents import split_invalid
+    df = spark.createDataFrame([(None, "", None), ("1", "a", "b")], "id string, user_mentions_name string, text string")
+    got = [(r.valid, r.reason) for r in split_invalid(df, ["id", "user_mentions_name", "text"]).collect()]
+    assert got == [(False, "id,text"), (True, None)]
