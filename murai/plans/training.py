@@ -201,10 +201,12 @@ def predict_posts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One predicted class per distinct staged post id, from the saved forest."""
     forest = fo.load_forest(spark, trained_model(spark, tables_dir).path)
     lex = lexicon_sets(spark, tables_dir)
-    posts = table(spark, tables_dir, "post_feed").filter(F.col("id").isNotNull() & F.col("text").isNotNull())
-    one = posts.groupBy("id").agg(F.min("text").alias("text"))
-    scored = fo.vote(extract_features(one, lex), forest)
-    return scored.select("id", "prediction")
+    posts = spread(table(spark, tables_dir, "post_feed").filter(F.col("id").isNotNull() & F.col("text").isNotNull()))
+    scored = fo.vote(extract_features(posts.select("id", "text"), lex), forest)
+    # Rows are scored where they are read; only (id, text hash, class) is shuffled to keep one text's class per id.
+    pick = F.struct(F.xxhash64("text").alias("h"), F.col("prediction").alias("p"))
+    one = scored.groupBy("id").agg(F.min_by("prediction", pick).alias("prediction"))
+    return one.select("id", F.col("prediction").cast("int").alias("prediction"))
 
 
 def prepare_training_set(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -104,3 +104,16 @@ def test_feature_files_round_trip(spark, tables_dir, tmp_path):
     want = rows.select(F.col("sentiment").alias("label"), F.array(*FEATURE_NAMES).alias("features"))
     assert rows_of(back) == rows_of(want)
     assert spark.read.text(str(tmp_path / "svm")).filter(F.col("value").contains(":0.0 ")).count() == 0
+
+
+def test_predict_posts_batch_one_class_per_id(spark, odd_dir):
+    out = tr.predict_posts_batch(spark, odd_dir)
+    posts = read_table(spark, odd_dir, "post_feed").filter("id IS NOT NULL AND text IS NOT NULL")
+    assert out.count() == out.select("id").distinct().count() == posts.select("id").distinct().count()
+    forest = fo.load_forest(spark, tr.trained_model(spark, odd_dir).path)
+    from murai.operators.features import extract_features
+    from murai.plans.inputs import lexicon_sets
+    each = fo.vote(extract_features(posts.select("id", "text"), lexicon_sets(spark, odd_dir)), forest)
+    allowed = each.groupBy("id").agg(F.collect_set("prediction").alias("ok"))
+    bad = out.join(allowed, "id").filter(~F.array_contains("ok", F.col("prediction")))
+    assert bad.count() == 0
