@@ -86,3 +86,16 @@ def test_read_landing_files(spark, tmp_path):
     (folder / "FlumeData.2.tmp").write_text('{"id": 3}\n')
     rows = sorted((r.file_name, r.line_no, r.line) for r in read_landing_files(spark, str(folder)).collect())
     assert rows[:3] == [("FlumeData.1", 1, '{"id": 1}'), ("FlumeData.1", 2, ""), ("FlumeData.1", 3, '{"id": 2}')]
+
+
+def test_score_stream_runs_on_a_two_second_trigger(spark, tables_dir, tmp_path):
+    from murai.sinks.collection import read_latest
+    root = str(tmp_path / "rt")
+    query = st.score_stream(spark, tables_dir, root, available_now=False)
+    try:
+        query.processAllAvailable()
+        assert query.lastProgress is not None
+    finally:
+        query.stop()
+    batch_docs = st.score_stream(spark, tables_dir, str(tmp_path / "batch"))
+    assert rows_of(read_latest(spark, f"{root}/sentiment").select(*batch_docs.columns)) == rows_of(batch_docs)
