@@ -27,9 +27,9 @@ def hourly_sentiment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     per hour and task, however hot an account or an hour is.
     """
     lex = lexicon_sets(spark, tables_dir)
-    posts = _texts(spark, tables_dir).select("created_at", "text")
-    keyed = with_time_keys(posts).filter(F.col("date_id").isNotNull())
-    scored = feat.language_features(keyed, lex)
+    posts = table(spark, tables_dir, "post_feed").filter(F.col("text").isNotNull()).select("created_at", "text")
+    keyed = with_time_keys(posts).filter(F.col("date_id").isNotNull()).select("date_id", "hour_id", "text")
+    scored = feat.language_features(spread(keyed), lex)
     return (scored.groupBy("date_id", "hour_id")
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.sum("number_of_words").alias("words"),
