@@ -110,3 +110,22 @@ def test_split_invalid_reasons(spark):
     df = spark.createDataFrame([(None, "", None), ("1", "a", "b")], "id string, user_mentions_name string, text string")
     got = [(r.valid, r.reason) for r in split_invalid(df, ["id", "user_mentions_name", "text"]).collect()]
     assert got == [(False, "id,text"), (True, None)]
+
+
+def test_read_lexicon_files(spark, tmp_path):
+    from murai.sources.lexicon import read_lexicon_files
+    (tmp_path / "en.txt").write_text("good,3\r\nbad,-3\r\ngood,2\r\n")
+    (tmp_path / "ms.txt").write_text("baik,3\nburuk,-3\n")
+    lines = read_lexicon_files(spark, {"english": str(tmp_path / "en.txt"), "malay": str(tmp_path / "ms.txt")})
+    got = sorted((r.lexicon, r.word, r.score, r.line_no) for r in load_lexicon(lines).collect())
+    assert got == [("english", "bad", -3, 2), ("english", "good", 2, 3), ("malay", "baik", 3, 1), ("malay", "buruk", -3, 2)]
+
+
+def test_read_posts_from_json_files(spark, tmp_path):
+    from murai.sources.posts import read_posts
+    # made-up landed posts with an extra key and a missing one
+    (tmp_path / "p.json").write_text('{"id": 1, "text": "a\\nb", "lang": "en", "user": {"screen_name": "x", "id": 5}}\n'
+                                     '{"id": 2, "place": {"bounding_box": {"coordinates": [[[1.0, 2.0]]]}}}\n')
+    rows = sorted(read_posts(spark, str(tmp_path)).collect(), key=lambda r: r.id)
+    assert rows[0].text == "a\nb" and rows[0].user.screen_name == "x" and rows[0].place is None
+    assert rows[1].text is None and rows[1].place.bounding_box.coordinates.replace(" ", "") == "[[[1.0,2.0]]]"
