@@ -50,11 +50,41 @@ def append_versions(docs: DataFrame, path: str, batch_id, version: Column | None
     return attempt
 
 
+def _snapshot_log(spark: SparkSession, path: str) -> CommitLog:
+    return CommitLog(spark, f"{path.rstrip('/')}/_snapshots")
+
+
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
-    """Every committed version, without the write folder column."""
-    return CommitLog(spark, path).visible(spark.read.parquet(path), BATCH).drop(BATCH)
+    """Every committed version not yet folded into a snapshot, plus the latest snapshot."""
+    log = CommitLog(spark, path)
+    snap = _snapshot_log(spark, path).current().orderBy(F.desc("key")).limit(1).collect()
+    stored = spark.read.parquet(path)
+    if not snap:
+        return log.visible(stored, BATCH).drop(BATCH)
+    through, attempt = int(snap[0]["key"]), snap[0]["attempt"]
+    newer = log.current().filter(F.col("key") > through).select(F.col("attempt").alias(BATCH))
+    recent = stored.join(F.broadcast(newer), BATCH, "left_semi").drop(BATCH)
+    folded = spark.read.parquet(f"{path.rstrip('/')}/_snapshots/{attempt}")
+    return folded.unionByName(recent)
 
 
 def read_latest(spark: SparkSession, path: str, key: str = "id", prefer: list[Column] | None = None) -> DataFrame:
     """The collection as readers see it: the latest version of each document."""
     return latest_per_key(read_versions(spark, path), key, VERSION, prefer)
+
+
+def compact(spark: SparkSession, path: str, key: str = "id", prefer: list[Column] | None = None) -> int | None:
+    """Fold every committed batch into one resolved snapshot; returns the last batch it covers.
+
+    The snapshot holds the latest version of each key and is committed with
+    the highest batch it includes, so readers then resolve only the snapshot
+    and newer batches. Older batch files stay where they are, unread.
+    """
+    through = CommitLog(spark, path).current().agg(F.max("key")).first()[0]
+    if through is None:
+        return None
+    attempt = new_attempt()
+    latest = latest_per_key(read_versions(spark, path), key, VERSION, prefer)
+    latest.write.parquet(f"{path.rstrip('/')}/_snapshots/{int(through):012d}.{attempt}")
+    _snapshot_log(spark, path).commit([int(through)], attempt)
+    return int(through)

@@ -47,3 +47,17 @@ def test_json_batches_in_one_partition(spark):
     docs = spark.range(250).select(F.col("id").cast("string").alias("id")).coalesce(1)
     sizes = sorted(r.docs for r in json_requests(docs, F.to_json(F.struct("id")), 100).collect())
     assert sizes == [50, 100, 100]
+
+
+def test_compaction_keeps_the_latest_and_later_batches(spark, tmp_path):
+    from murai.sinks.collection import compact, read_versions
+    path = str(tmp_path / "c")
+    for b, rows in enumerate([[("1", "a"), ("2", "b")], [("1", "a2")], [("3", "c")]], start=1):
+        append_versions(spark.createDataFrame(rows, "id string, text string"), path, b)
+    assert compact(spark, path) == 3
+    assert read_versions(spark, path).count() == 3
+    append_versions(spark.createDataFrame([("2", "b2")], "id string, text string"), path, 4)
+    got = rows_of(read_latest(spark, path).select("id", "text"))
+    assert got == [("1", "a2"), ("2", "b2"), ("3", "c")]
+    append_versions(spark.createDataFrame([("2", "b2")], "id string, text string"), path, 4)
+    assert rows_of(read_latest(spark, path).select("id", "text")) == got
