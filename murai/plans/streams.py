@@ -44,7 +44,7 @@ def read_post_stream(spark: SparkSession, tables_dir: str, root: str | None = No
 
 
 def score_stream(spark: SparkSession, tables_dir: str, root: str | None = None, sender=None,
-                 available_now: bool = True):
+                 available_now: bool = True, compact_every: int | None = 500):
     """Score the topic in micro-batches and return the sentiment collection (one document per id)."""
     base = root or work_dir(spark, "scoring")
     forest = load_forest(spark, trained_model(spark, tables_dir).path)
@@ -52,7 +52,7 @@ def score_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
     collection, quarantine = f"{base}/sentiment", f"{base}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        score_batch(batch, batch_id, lexicon, forest, collection, quarantine, sender)
+        score_batch(batch, batch_id, lexicon, forest, collection, quarantine, sender, compact_every=compact_every)
 
     query = run_stream(topic_stream(spark, tables_dir), handle, f"{base}/checkpoint", available_now)
     if not available_now:

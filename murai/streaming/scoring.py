@@ -23,7 +23,7 @@ from murai.operators.forest import Forest, vote
 from murai.operators.lexicon_sets import LexiconSets
 from murai.schemas import SENTIMENT_COLUMNS, STREAM_POST_SCHEMA
 from murai.sources.posts import is_json_object
-from murai.sinks.collection import BATCH, append_versions
+from murai.sinks.collection import BATCH, append_versions, compact
 from murai.sinks.warehouse import append_committed
 from murai.sinks.json_batches import json_requests, send_requests
 
@@ -51,8 +51,9 @@ def score_posts(posts: DataFrame, lexicon: LexiconSets, forest: Forest) -> DataF
 
 
 def score_batch(batch: DataFrame, batch_id: int, lexicon: LexiconSets, forest: Forest, collection: str,
-                quarantine: str, sender: Callable[[str], None] | None = None, batch_size: int = 100) -> None:
-    """Write one micro-batch: quarantine, upsert documents, then send them."""
+                quarantine: str, sender: Callable[[str], None] | None = None, batch_size: int = 100,
+                compact_every: int | None = None) -> None:
+    """Write one micro-batch: quarantine, upsert documents, send them, and now and then compact."""
     parsed = parse_records(batch).persist()
     rejected = parsed.filter(F.col("reason").isNotNull()).select(
         "topic_partition", "record_offset", "record_ts", "value", "reason")
@@ -64,3 +65,5 @@ def score_batch(batch: DataFrame, batch_id: int, lexicon: LexiconSets, forest: F
         stored = docs.sparkSession.read.parquet(folder).select(*SENTIMENT_COLUMNS)
         send_requests(json_requests(stored, document_json(stored), batch_size), sender)
     parsed.unpersist()
+    if compact_every and (int(batch_id) + 1) % compact_every == 0:
+        compact(batch.sparkSession, collection)

@@ -99,3 +99,10 @@ def test_score_stream_runs_on_a_two_second_trigger(spark, tables_dir, tmp_path):
         query.stop()
     batch_docs = st.score_stream(spark, tables_dir, str(tmp_path / "batch"))
     assert rows_of(read_latest(spark, f"{root}/sentiment").select(*batch_docs.columns)) == rows_of(batch_docs)
+
+
+def test_score_stream_with_compaction_reads_the_same(spark, tables_dir, tmp_path):
+    plain = st.score_stream(spark, tables_dir, str(tmp_path / "a"), compact_every=None)
+    folded = st.score_stream(spark, tables_dir, str(tmp_path / "b"), compact_every=1)
+    assert (tmp_path / "b" / "sentiment" / "_snapshots").exists()
+    assert rows_of(folded) == rows_of(plain)
