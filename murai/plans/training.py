@@ -24,10 +24,11 @@ TRAIN_SHARE = 0.7
 REDUCED_DROPS = ("numbers", "questions", "hashtags")
 
 
-def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_table(spark: SparkSession, tables_dir: str, corpus: DataFrame | None = None) -> DataFrame:
     """Labeled rows with a label and a text, as (id, sentiment double, 15 features)."""
     lex = lexicon_sets(spark, tables_dir)
-    corpus = table(spark, tables_dir, "labeled_corpus").filter(F.col(LABEL).isNotNull() & F.col("text").isNotNull())
+    corpus = corpus if corpus is not None else table(spark, tables_dir, "labeled_corpus")
+    corpus = corpus.filter(F.col(LABEL).isNotNull() & F.col("text").isNotNull())
     feats = extract_features(spread(corpus.select("id", LABEL, "text")), lex)
     return feats.select("id", F.col(LABEL).cast("double").alias(LABEL), *FEATURE_NAMES)
 
@@ -56,10 +57,11 @@ class TrainedModel:
 _TRAINED: dict[tuple[str, str], TrainedModel] = {}
 
 
-def train(spark: SparkSession, tables_dir: str, root: str | None = None, seed: int = SPLIT_SEED) -> TrainedModel:
+def train(spark: SparkSession, tables_dir: str, root: str | None = None, seed: int = SPLIT_SEED,
+          corpus: DataFrame | None = None) -> TrainedModel:
     """Extract features, split 70/30, fit, evaluate on the test part and save the model."""
     base = root or work_dir(spark, "model")
-    keyed = sa.with_random_keys(feature_table(spark, tables_dir), seed)
+    keyed = sa.with_random_keys(feature_table(spark, tables_dir, corpus), seed)
     u = sa.uniform(F.col(sa.KEY1))
     split = keyed.withColumn("part", F.when(u < TRAIN_SHARE, F.lit("train")).otherwise(F.lit("test")))
     split.write.parquet(f"{base}/split")
@@ -271,3 +273,23 @@ def read_libsvm(spark: SparkSession, tables_dir: str, root: str | None = None) -
     base = root or work_dir(spark, "training-set")
     prepare_training_set(spark, tables_dir, base)
     return ff.read_libsvm(spark, f"{base}/libsvm")
+
+
+def train_from_samples(spark: SparkSession, tables_dir: str, sizes=(10_000, 2_500), seed: int = 42) -> DataFrame:
+    """The offline job end to end: draw the kept and the translation samples, combine them, then train.
+
+    The translated sample stands in as drawn. Reports the sample sizes with
+    the split sizes and test error of the forest trained on their union.
+    """
+    corpus = table(spark, tables_dir, "labeled_corpus")
+    samples = sa.disjoint_samples(corpus, sizes, seed)
+    combined = sa.combine_corpora(samples.filter(F.col("sample") == "a").drop("sample", sa.COPY),
+                                  samples.filter(F.col("sample") == "b").drop("sample", sa.COPY))
+    base = work_dir(spark, "model-samples")
+    combined.write.parquet(f"{base}/corpus")
+    counts = {r["sample"]: r["count"] for r in samples.groupBy("sample").count().collect()}
+    m = train(spark, tables_dir, base, corpus=spark.read.parquet(f"{base}/corpus"))
+    err = m.errors / m.test_rows if m.test_rows else None
+    return spark.createDataFrame([(counts.get("a", 0), counts.get("b", 0), m.train_rows, m.test_rows, m.errors, err)],
+                                 "kept_rows bigint, translated_rows bigint, train_rows bigint, test_rows bigint, "
+                                 "errors bigint, test_error double")

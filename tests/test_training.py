@@ -117,3 +117,10 @@ def test_predict_posts_batch_one_class_per_id(spark, odd_dir):
     allowed = each.groupBy("id").agg(F.collect_set("prediction").alias("ok"))
     bad = out.join(allowed, "id").filter(~F.array_contains("ok", F.col("prediction")))
     assert bad.count() == 0
+
+
+def test_train_from_samples_sizes(spark, tables_dir):
+    r = tr.train_from_samples(spark, tables_dir, sizes=(200, 50)).first()
+    assert (r.kept_rows, r.translated_rows) == (200, 50)
+    with_label = read_table(spark, tables_dir, "labeled_corpus").filter("sentiment IS NOT NULL AND text IS NOT NULL")
+    assert r.train_rows + r.test_rows <= 250 and r.train_rows + r.test_rows <= with_label.count()
