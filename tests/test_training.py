@@ -124,3 +124,12 @@ def test_train_from_samples_sizes(spark, tables_dir):
     assert (r.kept_rows, r.translated_rows) == (200, 50)
     with_label = read_table(spark, tables_dir, "labeled_corpus").filter("sentiment IS NOT NULL AND text IS NOT NULL")
     assert r.train_rows + r.test_rows <= 250 and r.train_rows + r.test_rows <= with_label.count()
+
+
+def test_training_repeats_with_the_same_seed(spark, odd_dir):
+    first = tr.train(spark, odd_dir)
+    second = tr.train(spark, odd_dir)
+    assert (first.train_rows, first.test_rows, first.errors) == (second.train_rows, second.test_rows, second.errors)
+    a = fo.describe_forest(spark, first.path)
+    b = fo.describe_forest(spark, second.path)
+    assert rows_of(a) == rows_of(b)
