@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from murai.session import shared_root
+
 ROW_BITS = 33
 
 
@@ -14,10 +16,12 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     Rows are range-partitioned and sorted by the order, partition sizes are
     counted (one small row per partition), and each row's number is its
     partition's offset plus its place inside the partition. The sorted rows
-    are cached so the counts and the numbers see the same partitions.
+    are checkpointed to the shared folder, so the counts and the numbers see
+    the same partitions even if executors are lost in between.
     """
+    shared_root(df.sparkSession)
     staged = (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()).persist())
+              .withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True))
     sizes = sorted((r["_pid"], r["count"]) for r in staged.groupBy("_pid").count().collect())
     offsets, total = {}, 0
     for pid, n in sizes:

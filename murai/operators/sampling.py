@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from murai.session import shared_root
+
 COPY = "copy_no"
 KEY1 = "_r1"
 KEY2 = "_r2"
@@ -40,6 +42,12 @@ def number_copies(df: DataFrame, cols: list[str] | None = None, chunk: int = COP
     return small.unionByName(large)
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write the keyed rows to the shared checkpoint folder so every pass reads the same rows."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def with_random_keys(df: DataFrame, seed: int, cols: list[str] | None = None) -> DataFrame:
     """Add two independent 64-bit random keys per row (copies get different keys)."""
     cols = cols or df.columns
@@ -107,7 +115,7 @@ def _at_most(t: tuple | None) -> Column:
 
 def exact_split(df: DataFrame, train_pct: float = 80, seed: int = 1234, names=("train", "test")) -> DataFrame:
     """Exactly floor(n * pct / 100) rows, drawn uniformly, for training; the rest for test."""
-    keyed = with_random_keys(df, seed).persist()
+    keyed = _materialize(with_random_keys(df, seed))
     n = keyed.count()
     k = math.floor(n * train_pct / 100)
     (cut,) = kth_keys(keyed, [k])
@@ -117,7 +125,7 @@ def exact_split(df: DataFrame, train_pct: float = 80, seed: int = 1234, names=("
 
 def disjoint_samples(df: DataFrame, sizes=(10_000, 2_500), seed: int = 42, names=("a", "b")) -> DataFrame:
     """Disjoint uniform samples without replacement of the given sizes (capped by what is left)."""
-    keyed = with_random_keys(df, seed).persist()
+    keyed = _materialize(with_random_keys(df, seed))
     cuts = kth_keys(keyed, [sum(sizes[: i + 1]) for i in range(len(sizes))])
     sample = None
     for cut, name in zip(cuts, names):
