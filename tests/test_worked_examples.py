@@ -129,3 +129,11 @@ def test_read_posts_from_json_files(spark, tmp_path):
     rows = sorted(read_posts(spark, str(tmp_path)).collect(), key=lambda r: r.id)
     assert rows[0].text == "a\nb" and rows[0].user.screen_name == "x" and rows[0].place is None
     assert rows[1].text is None and rows[1].place.bounding_box.coordinates.replace(" ", "") == "[[[1.0,2.0]]]"
+
+
+def test_work_folders_are_fresh_and_under_the_shared_root(spark):
+    from murai.session import shared_root, work_dir
+    a, b = work_dir(spark, "x"), work_dir(spark, "x")
+    assert a != b
+    root = shared_root(spark).replace("file:", "")
+    assert a.replace("file:", "").startswith(root) and b.replace("file:", "").startswith(root)
