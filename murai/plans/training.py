@@ -16,6 +16,7 @@ from murai.plans.inputs import lexicon_sets, table
 from murai.schemas import FEATURE_NAMES, LABEL
 from murai.session import work_dir
 from murai.sinks import feature_files as ff
+from murai.sources.corpus import read_libsvm as read_libsvm_file
 from murai.sources.tables import spread
 
 SPLIT_SEED = 70
@@ -272,7 +273,7 @@ def read_libsvm(spark: SparkSession, tables_dir: str, root: str | None = None) -
     """The LibSVM file of the training set read back as label and dense features."""
     base = root or work_dir(spark, "training-set")
     prepare_training_set(spark, tables_dir, base)
-    return ff.read_libsvm(spark, f"{base}/libsvm")
+    return read_libsvm_file(spark, f"{base}/libsvm")
 
 
 def train_from_samples(spark: SparkSession, tables_dir: str, sizes=(10_000, 2_500), seed: int = 42) -> DataFrame:

@@ -7,6 +7,7 @@ from murai.operators import sampling as sa
 from murai.plans import training as tr
 from murai.schemas import FEATURE_NAMES
 from murai.sinks import feature_files as ff
+from murai.sources import corpus as corpus_files
 from murai.sources.tables import read_table
 from tests.conftest import rows_of
 
@@ -98,9 +99,9 @@ def test_feature_files_round_trip(spark, tables_dir, tmp_path):
     ff.write_feature_csv(rows, str(tmp_path / "csv"))
     lines = [r.value for r in spark.read.text(str(tmp_path / "csv")).collect()]
     assert lines.count(ff.CSV_HEADER) == 1 and len(lines) == rows.count() + 1
-    assert rows_of(ff.read_feature_csv(spark, str(tmp_path / "csv"))) == rows_of(rows)
+    assert rows_of(corpus_files.read_feature_csv(spark, str(tmp_path / "csv"))) == rows_of(rows)
     ff.write_libsvm(rows, str(tmp_path / "svm"))
-    back = ff.read_libsvm(spark, str(tmp_path / "svm"))
+    back = corpus_files.read_libsvm(spark, str(tmp_path / "svm"))
     want = rows.select(F.col("sentiment").alias("label"), F.array(*FEATURE_NAMES).alias("features"))
     assert rows_of(back) == rows_of(want)
     assert spark.read.text(str(tmp_path / "svm")).filter(F.col("value").contains(":0.0 ")).count() == 0
