@@ -19,5 +19,12 @@ def lexicon_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_lexicon(table(spark, tables_dir, "lexicon_lines"))
 
 
+_LEXICONS: dict[tuple[str, str], LexiconSets] = {}
+
+
 def lexicon_sets(spark: SparkSession, tables_dir: str) -> LexiconSets:
-    return LexiconSets.from_table(lexicon_table(spark, tables_dir))
+    """The folder's word lists as lookup sets, built once per application."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _LEXICONS:
+        _LEXICONS[key] = LexiconSets.from_table(lexicon_table(spark, tables_dir))
+    return _LEXICONS[key]
