@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murai.llm import (bpe_stream, quality_divergence, secret_entropy, shard_order, source_schedule, toxicity_ordinal,
-                       url_templates)
+from murai.llm import (bpe_stream, cross_polytope, lsh_forest, quality_divergence, secret_entropy, shard_order,
+                       source_schedule, toxicity_ordinal, url_templates)
 from murai.session import work_dir
 from murai.sources.tables import read_table
 
@@ -65,3 +65,14 @@ def grade_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected toxic severity of every document."""
     return toxicity_ordinal.grade_toxicity(read_table(spark, tables_dir, "documents"),
                                            read_table(spark, tables_dir, "labels"))
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return cross_polytope.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def dedupe_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles, and the one of each that stays."""
+    return lsh_forest.near_duplicates(read_table(spark, tables_dir, "documents"), words=3, percent=85)
