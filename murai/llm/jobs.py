@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murai.llm import (bpe_stream, cross_polytope, lsh_forest, quality_divergence, secret_entropy, shard_order,
-                       source_schedule, toxicity_ordinal, url_templates)
+                       source_schedule, suffix_repeats, toxicity_ordinal, url_templates)
 from murai.session import work_dir
 from murai.sources.tables import read_table
 
@@ -76,3 +76,11 @@ def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles, and the one of each that stays."""
     return lsh_forest.near_duplicates(read_table(spark, tables_dir, "documents"), words=3, percent=85)
+
+
+def trim_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every string of 100 bytes that occurred before; sizes, and a digest of what is left."""
+    left = suffix_repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    lengths = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return left.select("doc_id", "n_bytes", lengths.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))

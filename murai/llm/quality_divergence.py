@@ -159,6 +159,14 @@ def distance(classes: np.ndarray, counts: np.ndarray, n_words: np.ndarray, refer
     return np.min(own, 0) if own else np.zeros(len(n_words))
 
 
+def verdict(texts: Texts, lowered: Texts, references: dict) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """For each text its measures, whether the base rules reject it, whether it is kept, and its distance."""
+    measures = measure(texts, _word_hashes(texts))
+    n_words, failed = measures[0], base_failed(measures[0], measures[4])
+    far = distance(*profile(texts, lowered), n_words, references)
+    return measures, failed, ~failed & ((far <= MAX_DISTANCE) | (n_words < MIN_WORDS)), far
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Measures, distance and the verdict ``kept`` for every row of ``docs`` (doc_id, text, lang).
 
@@ -170,15 +178,23 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts, lowered in zip(texts_of(batch.column("text")), texts_of(batch.column("text"), lower=True)):
-                measures = measure(texts, _word_hashes(texts))
-                n_words, failed = measures[0], base_failed(measures[0], measures[4])
-                far = distance(*profile(texts, lowered), n_words, references)
-                near = (far <= MAX_DISTANCE) | (n_words < MIN_WORDS)
+                measures, failed, kept, far = verdict(texts, lowered, references)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[texts.first:texts.last], *map(pa.array, measures), pa.array(failed),
-                     pa.array(near & ~failed), pa.array(far)],
+                    [batch.column("doc_id")[texts.first:texts.last], *map(pa.array, (*measures, failed, kept, far))],
                     ["doc_id", *(m.split()[0] for m in MEASURES.split(", ")), "base_failed", "kept", "distance"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        judged, f"doc_id {dict(docs.dtypes)['doc_id']}, {MEASURES}, base_failed boolean, kept boolean, "
-                "distance double")
+        judged, f"doc_id {dict(docs.dtypes)['doc_id']}, {MEASURES}, base_failed boolean, kept boolean, distance double")
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
+    references = language_references(docs)
+
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [verdict(texts, lowered, references)[2] for texts, lowered in
+                    zip(texts_of(batch.column("text")), texts_of(batch.column("text"), lower=True))]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0, bool), *kept])))
+
+    return docs.mapInArrow(filtered, docs.schema)
