@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from murai.llm.flat_text import RangeHash, texts_of
+from murai.llm.flat_text import RangeHash, mix, texts_of
 from murai.llm.scratch import stored
 
 LENGTH, GRAM = 100, 24
@@ -37,7 +37,11 @@ def anchors(data: np.ndarray, hashes: RangeHash, length: int) -> np.ndarray:
 
 
 def blocks(docs: DataFrame, length: int) -> DataFrame:
-    """One row per anchor: its hash, the block's hash, and the first and last start (doc_id, first, last) it stands for."""
+    """One row per anchor: its hash, the block's hash, and the first and last start (doc_id, first, last) it stands for.
+
+    A block that already repeats one of the same slice of texts is marked ``known``, and gets a number of its own
+    instead of the anchor's hash, so that the copies of a common passage don't all meet in one task.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in texts_of(batch.column("text")):
@@ -53,14 +57,19 @@ def blocks(docs: DataFrame, length: int) -> DataFrame:
                 first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1]
                 at, text = anchor[first], owner[first]
                 block = hashes(first, last + length) + (at - first).astype(np.uint64)
+                key, doc = hashes(at, at + GRAM), batch.column("doc_id").take(pa.array(text + texts.first))
+                order = np.lexsort((first, doc.to_numpy(zero_copy_only=False), block, key))
+                known = np.zeros(len(order), bool)
+                known[order[1:]] = (key[order[1:]] == key[order[:-1]]) & (block[order[1:]] == block[order[:-1]])
+                key = np.where(known, mix(key + text.astype(np.uint64) + first.astype(np.uint64)), key)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes(at, at + GRAM).view(np.int64)), pa.array(block.view(np.int64)),
-                     batch.column("doc_id").take(pa.array(text + texts.first)),
-                     pa.array((first - texts.starts[text]).astype(np.int32)), pa.array((last - texts.starts[text]).astype(np.int32))],
-                    ["anchor", "block", "doc_id", "first", "last"])
+                    [pa.array(key.view(np.int64)), pa.array(block.view(np.int64)), doc,
+                     pa.array((first - texts.starts[text]).astype(np.int32)),
+                     pa.array((last - texts.starts[text]).astype(np.int32)), pa.array(known)],
+                    ["anchor", "block", "doc_id", "first", "last", "known"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut, f"anchor long, block long, doc_id {dict(docs.dtypes)['doc_id']}, first int, last int")
+        cut, f"anchor long, block long, doc_id {dict(docs.dtypes)['doc_id']}, first int, last int, known boolean")
 
 
 def shared_blocks(docs: DataFrame, length: int) -> DataFrame:
@@ -68,9 +77,9 @@ def shared_blocks(docs: DataFrame, length: int) -> DataFrame:
     together = Window.partitionBy("anchor")
     ordered = together.orderBy("block", "doc_id", "first")
     return (blocks(docs, length)
-            .withColumn("repeats", F.coalesce(F.lag("block").over(ordered) == F.col("block"), F.lit(False)))
+            .withColumn("repeats", F.col("known") | F.coalesce(F.lag("block").over(ordered) == F.col("block"), F.lit(False)))
             .withColumn("differs", F.min("block").over(together) != F.max("block").over(together))
-            .where("repeats OR differs").drop("block", "differs"))
+            .where("repeats OR differs").drop("block", "differs", "known"))
 
 
 def sort_by_prefix(words: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
