@@ -24,7 +24,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near copies keep the document with the smallest id, and that once."""
     kept = lsh_forest.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return docs.join(kept.hint("merge"), "doc_id").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     taken = source_schedule.mix_sources(docs.select(key.alias("doc_id"), "text", "source"))
     copies = (taken.where("size > 0").withColumn("copies", F.round(F.col("taken") / F.col("size")).cast("int"))
               .where("copies > 0").select(F.col("doc_id").alias("mix_key"), "copies"))
-    chosen = docs.withColumn("mix_key", key).join(copies, "mix_key")
+    chosen = docs.withColumn("mix_key", key).join(copies.hint("merge"), "mix_key")
     return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 

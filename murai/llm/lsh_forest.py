@@ -134,7 +134,8 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, words: int, percent: int
     """Confirm links inside each proposed group on the texts' whole sets."""
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     wanted = groups.join(sizes, "component").withColumnRenamed("node", "doc_id")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
+    # The candidates grow with the corpus, so the texts always meet them by a merge, never by a broadcast.
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id")
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(
         F.least(i, "own").alias("x"), F.greatest(i, "own").alias("y")))
