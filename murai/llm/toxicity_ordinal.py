@@ -44,10 +44,11 @@ class Model:
     thresholds: np.ndarray
 
     def expected(self, words: np.ndarray, text: np.ndarray, size: int) -> np.ndarray:
-        """Expected grade of each of ``size`` texts."""
+        """Expected grade of each of ``size`` texts; 0 for one without words."""
         if not len(self.words):
             return np.zeros(size)
-        return sigmoid((features(self.words, words, text, size) @ self.weights)[:, None] - self.thresholds).sum(1)
+        grade = sigmoid((features(self.words, words, text, size) @ self.weights)[:, None] - self.thresholds).sum(1)
+        return np.where(np.bincount(text, minlength=size) > 0, grade, 0)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -126,7 +127,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS)
 def grade_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Expected severity (0 to 2) and ``toxic`` for every row of ``docs`` (doc_id, text).
 
-    ``labels`` has doc_id and toxic (0 or 1). Null and empty texts get the severity of a text without typical words.
+    ``labels`` has doc_id and toxic (0 or 1). Texts without words, and null ones, have severity 0.
     Without both toxic and other labelled texts there is no model, and every severity is 0.
     """
     model = train(docs, labels)

@@ -75,7 +75,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFra
     """Host, path, deciding rule, template and verdict (allow or block) for every row of ``pages`` (page_id, url).
 
     A null address, or one without ``://``, has an empty host and path and is judged with its like. Repeated rows are
-    judged alike. Without labelled pages everything that no rule blocks is allowed.
+    judged alike. A template without labelled pages has no purity and is allowed.
     """
     rules = RULES if rules is None else rules
     host, path = address(F.col("url"))
@@ -88,7 +88,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFra
         F.count_if(F.col("ruled") == "block").alias("blocked")), "paths")
     prior = paths.agg((F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).alias("prior"))
     templates = generalise(paths)
-    purity = (F.sum("blocked") + SMOOTHING * F.first("prior")) / (F.sum("labelled") + SMOOTHING)
+    smoothed = (F.sum("blocked") + SMOOTHING * F.first("prior")) / (F.sum("labelled") + SMOOTHING)
+    purity = F.when(F.sum("labelled") > 0, smoothed)
     rejected = (templates.crossJoin(F.broadcast(prior)).groupBy("host", "template").agg(purity.alias("purity")))
     known = templates.join(rejected, ["host", "template"]).select("host", "parts", "template", "purity")
     by_template = F.when(F.col("purity") >= REJECTED, "block").otherwise("allow")
