@@ -10,11 +10,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# One well-formed UTF-8 sequence, with each byte as the Latin-1 character of the same number.
+_UTF8_SEQUENCE = "|".join([
+    r"[\x00-\x7F]", r"[\xC2-\xDF][\x80-\xBF]",
+    r"\xE0[\xA0-\xBF][\x80-\xBF]", r"[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}", r"\xED[\x80-\x9F][\x80-\xBF]",
+    r"\xF0[\x90-\xBF][\x80-\xBF]{2}", r"[\xF1-\xF3][\x80-\xBF]{3}", r"\xF4[\x80-\x8F][\x80-\xBF]{2}"])
+
+
 def decode_payload(col) -> Column:
     """Bytes to text, deleting bytes that are not valid UTF-8; NULL stays NULL."""
     text = _col(col).cast("string")
-    return F.when(F.is_valid_utf8(text), text).otherwise(
-        F.regexp_replace(F.make_valid_utf8(text), "�", ""))
+    letters = F.decode(_col(col).cast("binary"), "ISO-8859-1")
+    kept = F.regexp_replace(letters, f"(?s)({_UTF8_SEQUENCE})|.", "$1")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(kept, "ISO-8859-1").cast("string"))
 
 
 def extract_json(col) -> Column:
@@ -31,6 +39,13 @@ def scrub_newlines(col, replacement: str = " ") -> Column:
     return F.regexp_replace(_col(col), r"(?<!\\)((?:\\\\)*)\\[nr]", "$1" + _java_replacement(replacement))
 
 
+def is_one_json_value(col) -> Column:
+    """True when the text is one JSON value and nothing else; parsers alone stop after the first value."""
+    as_item = F.json_array_length(F.concat(F.lit("["), _col(col), F.lit("]")))
+    as_field = F.json_array_length(F.concat(F.lit('[{"v":'), _col(col), F.lit("}]")))
+    return F.coalesce((as_item == 1) & (as_field == 1), F.lit(False))
+
+
 def normalize_json(col) -> Column:
     """The JSON value written again compactly on one line; NULL for invalid text."""
-    return F.to_json(F.try_parse_json(_col(col)))
+    return F.when(is_one_json_value(col), F.to_json(F.try_parse_json(_col(col))))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from murai.functions.payload import decode_payload, extract_json
+from murai.functions.payload import decode_payload, extract_json, is_one_json_value
 from murai.functions.text import default_count, document_key, fold_ascii, join_entities, strip_html
 from murai.functions.time import LOCAL_OFFSET_HOURS, local_time, parse_created_at, time_keys
 from murai.schemas import (
@@ -85,7 +85,7 @@ def project_posts(records: DataFrame, value: str = "value", keep: list[str] | No
     schema = T.StructType(list(STREAM_POST_SCHEMA.fields) + [T.StructField("_corrupt", T.StringType())])
     parsed = extracted.withColumn("_p", F.from_json("json", schema, {"mode": "PERMISSIVE",
                                                                     "columnNameOfCorruptRecord": "_corrupt"}))
-    ok = parsed.filter(F.col("_p").isNotNull() & (F.col("_p._corrupt").isNull() | is_json_object("json")))
+    ok = parsed.filter(F.col("_p").isNotNull() & is_one_json_value("json") & (F.col("_p._corrupt").isNull() | is_json_object("json")))
     return ok.select(*keep, "_p.id", "_p.created_at", "_p.text")
 
 

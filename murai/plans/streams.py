@@ -29,7 +29,8 @@ from murai.streaming.scoring import score_batch
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The folder's topic records as a stream from the earliest record."""
-    return tp.read_record_stream(spark, tables_dir, file_glob="topic_records.parquet")
+    # A file source wants a folder or a pattern; this one fits the table whether it is one file or a folder of parts.
+    return tp.read_record_stream(spark, f"{tables_dir}/topic_records.parque[t]")
 
 
 def read_post_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from murai.schemas import FEATURE_NAMES, LABEL
 from murai.session import work_dir
 from murai.sinks import feature_files as ff
 from murai.sources.corpus import read_libsvm as read_libsvm_file
-from murai.sources.tables import spread
+from murai.sources.tables import spread, table_state
 
 SPLIT_SEED = 70
 TRAIN_SHARE = 0.7
@@ -41,7 +41,7 @@ def _fit_partitions(n: int) -> int:
 def fit_forest(train: DataFrame, features: list[str] = FEATURE_NAMES, seed: int = fo.SEED) -> RandomForestClassificationModel:
     """Fit on rows laid out by their random keys, so the same seed gives the same trees."""
     n = train.count()
-    laid_out = (train.repartitionByRange(_fit_partitions(n), sa.KEY1, sa.KEY2)
+    laid_out = (train.repartition(_fit_partitions(n), sa.KEY1)
                 .sortWithinPartitions(sa.KEY1, sa.KEY2))
     return fo.train_forest(fo.assemble_vectors(laid_out, features, LABEL), seed=seed)
 
@@ -55,7 +55,11 @@ class TrainedModel:
     test_path: str
 
 
-_TRAINED: dict[tuple[str, str], TrainedModel] = {}
+_TRAINED: dict[tuple[str, ...], TrainedModel] = {}
+
+
+def _corpus_key(spark: SparkSession, tables_dir: str) -> tuple[str, ...]:
+    return spark.sparkContext.applicationId, tables_dir, table_state(table(spark, tables_dir, "labeled_corpus"))
 
 
 def train(spark: SparkSession, tables_dir: str, root: str | None = None, seed: int = SPLIT_SEED,
@@ -77,8 +81,8 @@ def train(spark: SparkSession, tables_dir: str, root: str | None = None, seed: i
 
 
 def trained_model(spark: SparkSession, tables_dir: str) -> TrainedModel:
-    """The model trained on a folder's corpus, trained once per application."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+    """The model trained on a folder's corpus, trained again only when the corpus changes."""
+    key = _corpus_key(spark, tables_dir)
     if key not in _TRAINED:
         _TRAINED[key] = train(spark, tables_dir)
     return _TRAINED[key]
@@ -87,7 +91,7 @@ def trained_model(spark: SparkSession, tables_dir: str) -> TrainedModel:
 def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and save the forest; report train and test sizes, errors and the test error."""
     m = train(spark, tables_dir)
-    _TRAINED[(spark.sparkContext.applicationId, tables_dir)] = m
+    _TRAINED[_corpus_key(spark, tables_dir)] = m
     err = m.errors / m.test_rows if m.test_rows else None
     return spark.createDataFrame([(m.train_rows, m.test_rows, m.errors, err)],
                                  "train_rows bigint, test_rows bigint, errors bigint, test_error double")
