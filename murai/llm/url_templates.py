@@ -86,11 +86,11 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFra
     paths = stored(judged.groupBy("host", "parts").agg(
         F.count("*").alias("pages"), F.count("ruled").alias("labelled"),
         F.count_if(F.col("ruled") == "block").alias("blocked")), "paths")
-    prior = paths.agg((F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).alias("prior"))
+    prior = paths.agg(F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).first()[0] or 0.0
     templates = generalise(paths)
-    smoothed = (F.sum("blocked") + SMOOTHING * F.first("prior")) / (F.sum("labelled") + SMOOTHING)
+    smoothed = (F.sum("blocked") + SMOOTHING * prior) / (F.sum("labelled") + SMOOTHING)
     purity = F.when(F.sum("labelled") > 0, smoothed)
-    rejected = (templates.crossJoin(F.broadcast(prior)).groupBy("host", "template").agg(purity.alias("purity")))
+    rejected = templates.groupBy("host", "template").agg(purity.alias("purity"))
     known = templates.join(rejected, ["host", "template"]).select("host", "parts", "template", "purity")
     by_template = F.when(F.col("purity") >= REJECTED, "block").otherwise("allow")
     return judged.join(known, ["host", "parts"], "left").select(
