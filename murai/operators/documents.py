@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from murai.functions.payload import decode_payload, extract_json, is_one_json_value
+from murai.functions.payload import decode_payload, extract_json
 from murai.functions.text import default_count, document_key, fold_ascii, join_entities, strip_html
 from murai.functions.time import LOCAL_OFFSET_HOURS, local_time, parse_created_at, time_keys
 from murai.schemas import (
     FACT_COLUMNS, PLACE_FIELDS, SEARCH_COLUMNS, SENTIMENT_COLUMNS, STREAM_POST_SCHEMA, USER_FIELDS,
 )
+from murai.sources.posts import parse_object
 
 
 def with_time_keys(df: DataFrame, created_at: str = "created_at",
@@ -80,13 +80,9 @@ def project_posts(records: DataFrame, value: str = "value", keep: list[str] | No
     Records whose value has no braces or is not a JSON object give no row.
     """
     keep = keep or []
-    from murai.sources.posts import is_json_object
     extracted = records.select(*keep, extract_json(decode_payload(value)).alias("json"))
-    schema = T.StructType(list(STREAM_POST_SCHEMA.fields) + [T.StructField("_corrupt", T.StringType())])
-    parsed = extracted.withColumn("_p", F.from_json("json", schema, {"mode": "PERMISSIVE",
-                                                                    "columnNameOfCorruptRecord": "_corrupt"}))
-    ok = parsed.filter(F.col("_p").isNotNull() & is_one_json_value("json") & (F.col("_p._corrupt").isNull() | is_json_object("json")))
-    return ok.select(*keep, "_p.id", "_p.created_at", "_p.text")
+    parsed = extracted.select(*keep, parse_object("json", STREAM_POST_SCHEMA).alias("_p"))
+    return parsed.filter(F.col("_p").isNotNull()).select(*keep, "_p.id", "_p.created_at", "_p.text")
 
 
 def sentiment_documents(scored: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from murai.plans.inputs import table
 from murai.schemas import SENTIMENT_COLUMNS
 from murai.session import work_dir
 from murai.sinks.collection import VERSION, append_versions, latest_per_key, read_latest
-from murai.sinks.json_batches import json_requests
+from murai.sinks.json_batches import send_documents
+from murai.sinks.warehouse import read_committed
 
 
 def _doc_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +80,10 @@ ORDER BY created_at DESC NULLS LAST, id LIMIT 50
 """
 
 
-def write_json_batches(spark: SparkSession, tables_dir: str, batch_size: int = 100) -> DataFrame:
-    """The requests a per-task sender makes for the collection: arrays of ``batch_size`` documents."""
+def write_json_batches(spark: SparkSession, tables_dir: str, batch_size: int = 100,
+                       sender: Callable[[str], None] | None = None) -> DataFrame:
+    """Send the collection in requests of ``batch_size`` documents and return the requests that were sent."""
     docs = latest_documents(spark, tables_dir).select(*SENTIMENT_COLUMNS)
-    return json_requests(docs, document_json(docs), batch_size)
+    outbox = f"{work_dir(spark, 'requests')}/outbox"
+    send_documents(docs, document_json(docs), outbox, 1, batch_size, sender)
+    return read_committed(spark, outbox, "write_id").select("request_no", "docs", "body")

@@ -16,11 +16,12 @@ from murai.functions.payload import scrub_newlines
 from murai.operators.filters import filter_feed
 from murai.operators.forest import load_forest
 from murai.plans.inputs import lexicon_sets, table
+from murai.plans.load import LoadPaths, run_load
 from murai.plans.training import trained_model
 from murai.schemas import POST_SCHEMA, SENTIMENT_COLUMNS
 from murai.session import work_dir
 from murai.sinks.collection import read_latest
-from murai.sinks.warehouse import append_committed, read_committed
+from murai.sinks.warehouse import append_committed, read_committed, read_fact
 from murai.streaming import landing as ln
 from murai.streaming import topic as tp
 from murai.streaming.runner import run_stream
@@ -46,14 +47,18 @@ def read_post_stream(spark: SparkSession, tables_dir: str, root: str | None = No
 
 def score_stream(spark: SparkSession, tables_dir: str, root: str | None = None, sender=None,
                  available_now: bool = True, compact_every: int | None = 500):
-    """Score the topic in micro-batches and return the sentiment collection (one document per id)."""
+    """Score the topic in micro-batches and return the sentiment collection (one document per id).
+
+    Documents are sent in requests of 100 by ``sender``, or left as requests in the job's outbox folder.
+    """
     base = root or work_dir(spark, "scoring")
     forest = load_forest(spark, trained_model(spark, tables_dir).path)
     lexicon = lexicon_sets(spark, tables_dir)
-    collection, quarantine = f"{base}/sentiment", f"{base}/quarantine"
+    collection = f"{base}/sentiment"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        score_batch(batch, batch_id, lexicon, forest, collection, quarantine, sender, compact_every=compact_every)
+        score_batch(batch, batch_id, lexicon, forest, collection, f"{base}/quarantine", f"{base}/outbox", sender,
+                    compact_every=compact_every)
 
     query = run_stream(topic_stream(spark, tables_dir), handle, f"{base}/checkpoint", available_now)
     if not available_now:
@@ -69,7 +74,7 @@ def land_raw(spark: SparkSession, tables_dir: str, root: str | None = None) -> D
         ln.land_batch(batch, batch_id, f"{base}/files")
 
     run_stream(topic_stream(spark, tables_dir), handle, f"{base}/checkpoint")
-    return ln.read_landed(spark, f"{base}/files")
+    return ln.read_landed(spark, f"{base}/files").select("file_name", "line_no", "line")
 
 
 def publish_posts(spark: SparkSession, tables_dir: str, root: str | None = None, publish_id: int = 1) -> DataFrame:
@@ -84,10 +89,31 @@ def publish_posts(spark: SparkSession, tables_dir: str, root: str | None = None,
 def collect_feed(spark: SparkSession, tables_dir: str, root: str | None = None, publish_id: int = 1) -> DataFrame:
     """Keep feed posts on the track terms or in the box, serialize, scrub and publish them."""
     folder = f"{root or work_dir(spark, 'collector')}/records"
+    publish_feed(spark, tables_dir, folder, publish_id)
+    return tp.read_records(spark, folder).select("id", F.decode("value", "UTF-8").alias("value"))
+
+
+def publish_feed(spark: SparkSession, tables_dir: str, folder: str, publish_id: int) -> None:
+    """Publish the feed's kept posts to a record folder, once per publish id."""
     posts = table(spark, tables_dir, "post_feed").filter(F.col("id").isNotNull())
     kept = filter_feed(posts).select(*[f.name for f in POST_SCHEMA.fields])
     messages = kept.select("id", scrub_newlines(F.to_json(F.struct(*[F.col(f.name) for f in POST_SCHEMA.fields])))
                            .alias("message"))
     tp.write_records(messages.select(F.encode("message", "UTF-8").alias("value"), "id"), folder, publish_id)
-    published = tp.read_records(spark, folder)
-    return published.select("id", F.decode("value", "UTF-8").alias("value"))
+
+
+def feed_to_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None, publish_id: int = 1) -> DataFrame:
+    """From the feed to the fact table: publish the kept posts, land the topic, load the landed files.
+
+    Each step keeps its own progress under ``root``, so running the job again
+    after a stop at any point completes it without repeats, and a new
+    ``publish_id`` carries later posts through the same steps.
+    """
+    base = root or work_dir(spark, "feed")
+    topic, files = f"{base}/topic", f"{base}/landing/files"
+    publish_feed(spark, tables_dir, topic, publish_id)
+    land = tp.with_published_records(topic, lambda batch, batch_id: ln.land_batch(batch, batch_id, files))
+    run_stream(tp.read_publish_stream(spark, topic), land, f"{base}/landing/checkpoint")
+    paths = LoadPaths(base)
+    run_load(spark, ln.read_landed(spark, files), paths)
+    return read_fact(spark, paths.fact)

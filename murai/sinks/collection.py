@@ -46,7 +46,7 @@ def append_versions(docs: DataFrame, path: str, batch_id, version: Column | None
     out = docs.withColumn(VERSION, v).withColumn(BATCH, attempt_value(b, attempt))
     out.write.mode("append").partitionBy(BATCH).parquet(path)
     committed = keys if keys is not None else ([] if isinstance(batch_id, Column) else [int(batch_id)])
-    CommitLog(docs.sparkSession, path).commit(committed, attempt)
+    CommitLog(docs.sparkSession, path).commit(committed, attempt, schema=out.schema)
     return attempt
 
 
@@ -58,7 +58,7 @@ def read_versions(spark: SparkSession, path: str) -> DataFrame:
     """Every committed version not yet folded into a snapshot, plus the latest snapshot."""
     log = CommitLog(spark, path)
     snap = _snapshot_log(spark, path).current().orderBy(F.desc("key")).limit(1).collect()
-    stored = spark.read.parquet(path)
+    stored = log.stored()
     if not snap:
         return log.visible(stored, BATCH).drop(BATCH)
     through, attempt = int(snap[0]["key"]), snap[0]["attempt"]

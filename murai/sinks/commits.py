@@ -5,13 +5,15 @@ A write appends its rows under a fresh attempt value of a partition column
 to the table's ``_commits`` log. Readers keep, per key, only the last
 committed attempt. A write that is retried after a failure lands in a new
 attempt and commits it, so the earlier partial output is never seen and
-never has to be removed. Folders starting with ``_`` are ignored by Parquet
+never has to be removed. Each commit keeps the schema of what was written, so
+a table without any row can be read too. Folders starting with ``_`` are ignored by Parquet
 readers, so the log can sit inside the table folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +22,7 @@ from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("key", T.LongType()), T.StructField("attempt", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
+    T.StructField("committed_at", T.TimestampType()), T.StructField("schema", T.StringType()),
 ])
 
 
@@ -41,21 +43,36 @@ class CommitLog:
         self.spark = spark
         self.path = f"{table_path.rstrip('/')}/_commits"
 
-    def commit(self, keys: list[int], attempt: str, width: int = 12) -> None:
+    def commit(self, keys: list[int], attempt: str, width: int = 12, schema: T.StructType | None = None) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(int(k), f"{int(k):0{width}d}.{attempt}", now) for k in keys]
+        written = schema.json() if schema else None
+        rows = [(int(k), f"{int(k):0{width}d}.{attempt}", now, written) for k in keys]
         if rows:
             self.spark.createDataFrame(rows, COMMIT_SCHEMA).write.mode("append").parquet(self.path)
 
-    def current(self) -> DataFrame:
-        """(key, attempt): the last committed attempt of every key."""
+    def _entries(self) -> DataFrame:
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path)
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path)
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
-            log = self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return log.groupBy("key").agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def has(self, key: int) -> bool:
+        """True when a write of this key has been committed."""
+        return not self._entries().filter(F.col("key") == int(key)).isEmpty()
+
+    def stored(self) -> DataFrame:
+        """Everything in the table's folder, with the schema of the last commit."""
+        last = self._entries().agg(F.max_by("schema", "committed_at")).first()[0]
+        reader = self.spark.read
+        if last:
+            reader = reader.schema(T.StructType.fromJson(json.loads(last)))
+        return reader.parquet(self.path.removesuffix("/_commits"))
+
+    def current(self) -> DataFrame:
+        """(key, attempt): the last committed attempt of every key."""
+        return self._entries().groupBy("key").agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
 
     def visible(self, df: DataFrame, column: str) -> DataFrame:
         """Rows of ``df`` whose attempt column holds a committed attempt.

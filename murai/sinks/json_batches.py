@@ -2,51 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-ROW_BITS = 33
+from murai.sinks.warehouse import append_committed
 
+REQUEST_SCHEMA = "request_no bigint, docs int, body string"
+REQUEST_BITS = 31
 
-def json_requests(docs: DataFrame, doc_json: Column, batch_size: int = 100) -> DataFrame:
-    """Group each partition's documents into requests of ``batch_size``, then the remainder.
 
-    Each task is one sender: its rows are numbered in place, so a request
-    never holds more than ``batch_size`` documents and no request is empty.
+def _arrays(docs: Iterator[str], batch_size: int) -> Iterator[tuple[int, str]]:
+    """(documents, JSON array) per request: full ones, then the remainder."""
+    waiting: list[str] = []
+    for doc in docs:
+        waiting.append(doc)
+        if len(waiting) == batch_size:
+            yield len(waiting), f"[{','.join(waiting)}]"
+            waiting = []
+    if waiting:
+        yield len(waiting), f"[{','.join(waiting)}]"
+
+
+def json_requests(docs: DataFrame, doc_json: Column, batch_size: int = 100,
+                  sender: Callable[[str], None] | None = None) -> DataFrame:
+    """Make each task's documents into requests of ``batch_size``, then the remainder.
+
+    Each task is one sender, so nothing is shuffled. With a ``sender`` every
+    request is sent before its row is given out, and a request that fails
+    fails the job; without one the rows are what is to be sent.
     """
-    numbered = docs.select(doc_json.alias("doc"), F.spark_partition_id().alias("task"),
-                           F.monotonically_increasing_id().alias("_mid"))
-    numbered = numbered.withColumn(
-        "req", F.floor((F.col("_mid") - F.shiftleft(F.col("task").cast("bigint"), ROW_BITS)) / batch_size))
-    grouped = numbered.groupBy("task", "req").agg(F.collect_list("doc").alias("docs_list"))
-    return grouped.select(
-        (F.col("task").cast("bigint") * F.lit(1 << 31) + F.col("req")).alias("request_no"),
-        F.size("docs_list").alias("docs"),
-        F.concat(F.lit("["), F.array_join("docs_list", ","), F.lit("]")).alias("body"))
-
-
-def send_requests(requests: DataFrame, sender: Callable[[str], None]) -> None:
-    """Call ``sender`` with every request body on the executors; a failure fails the batch."""
-    def run(rows):
-        for r in rows:
-            sender(r["body"])
-    requests.select("body").foreachPartition(run)
-
-
-def folder_sender(folder: str) -> Callable[[str], None]:
-    """A sender that writes each request body to its own file in a mounted folder.
-
-    Useful where the receiving service reads a shared drop folder, and for
-    local runs; a service endpoint is reached with an HTTP sender instead.
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = TaskContext.get().partitionId() << REQUEST_BITS
+        texts = (doc for batch in batches for doc in batch["doc"])
+        for n, (size, body) in enumerate(_arrays(texts, batch_size)):
+            if sender is not None:
+                sender(body)
+            yield pd.DataFrame({"request_no": [first + n], "docs": [size], "body": [body]})
+
+    return docs.select(doc_json.alias("doc")).mapInPandas(run, REQUEST_SCHEMA)
+
+
+def send_documents(docs: DataFrame, doc_json: Column, outbox: str, batch_id: int, batch_size: int = 100,
+                   sender: Callable[[str], None] | None = None) -> None:
+    """Send documents in requests and keep every request in the ``outbox`` folder under its batch.
+
+    ``sender`` posts one request body to the receiving service. Without one
+    the outbox is the delivery, for a service that collects requests from
+    shared storage.
     """
-    def send(body: str) -> None:
-        import os
-        import uuid
-        os.makedirs(folder, exist_ok=True)
-        target = os.path.join(folder, f"{uuid.uuid4().hex}.json")
-        with open(target + ".part", "w", encoding="utf-8") as fh:
-            fh.write(body)
-        os.replace(target + ".part", target)
-    return send
+    append_committed(json_requests(docs, doc_json, batch_size, sender), outbox, batch_id, partition_col="write_id")

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from murai.functions.payload import decode_payload, extract_json
 from murai.sinks.commits import CommitLog, attempt_value, new_attempt
+from murai.sources.landing import file_lines
 
 ROLL_LINES = 10_000
 ROLL_SECONDS = 300
 ROW_BITS = 33
+LANDED_SCHEMA = "value string, write_id string, file_name string"
 
 
 def landing_lines(records: DataFrame) -> DataFrame:
@@ -45,19 +47,21 @@ def roll_files(lines: DataFrame, batch_id: int, roll_lines: int = ROLL_LINES,
 def land_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
     """Write one micro-batch of records as landing files, then commit them.
 
-    A replayed batch writes and commits a new attempt, which replaces the
-    earlier one for readers.
+    A batch that is replayed after its commit writes nothing: a load may
+    already have taken its files.
     """
+    log = CommitLog(batch.sparkSession, folder)
+    if log.has(batch_id):
+        return
     attempt = new_attempt()
     files = roll_files(landing_lines(batch), batch_id).withColumn("write_id", attempt_value(batch_id, attempt))
     (files.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("write_id", "file_name", "line")
      .write.mode("append").partitionBy("write_id", "file_name").text(folder))
-    CommitLog(batch.sparkSession, folder).commit([batch_id], attempt)
+    log.commit([batch_id], attempt)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """Committed landing files written by ``land_batch``: (file_name, line_no, line)."""
-    whole = CommitLog(spark, folder).visible(spark.read.text(folder, wholetext=True), "write_id")
-    lines = whole.select("file_name", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n"))
-                         .alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    """Committed landing files written by ``land_batch``: (file_name, line_no, landed_at, line)."""
+    files = (spark.read.schema(LANDED_SCHEMA).text(folder, wholetext=True)
+             .select("value", "file_name", "write_id", F.col("_metadata.file_modification_time").alias("landed_at")))
+    return file_lines(CommitLog(spark, folder).visible(files, "write_id"))

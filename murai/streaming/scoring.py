@@ -5,7 +5,7 @@ and text. Records without a value, braces, valid JSON, id or text are
 quarantined with a reason. The rest get the 15 features and the forest's
 hard vote, become sentiment documents and are upserted by id with the
 micro-batch id as version, so a replayed batch replaces itself and a later
-batch wins. Optionally the documents are also sent as JSON arrays of 100.
+batch wins. The documents are also sent as JSON arrays of 100.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from murai.functions.payload import decode_payload, extract_json
 from murai.operators.documents import document_json, sentiment_documents
@@ -22,23 +21,19 @@ from murai.operators.features import extract_features
 from murai.operators.forest import Forest, vote
 from murai.operators.lexicon_sets import LexiconSets
 from murai.schemas import SENTIMENT_COLUMNS, STREAM_POST_SCHEMA
-from murai.sources.posts import is_json_object
-from murai.sinks.collection import BATCH, append_versions, compact
+from murai.sources.posts import parse_object
+from murai.sinks.collection import append_versions, compact
 from murai.sinks.warehouse import append_committed
-from murai.sinks.json_batches import json_requests, send_requests
+from murai.sinks.json_batches import send_documents
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add json, id, created_at, text and a quarantine ``reason`` (NULL when the record is usable)."""
     decoded = records.withColumn("json", extract_json(decode_payload("value")))
-    schema = T.StructType(list(STREAM_POST_SCHEMA.fields) + [T.StructField("_corrupt", T.StringType())])
-    first = decoded.withColumn("_p", F.from_json("json", schema, {"mode": "PERMISSIVE",
-                                                                 "columnNameOfCorruptRecord": "_corrupt"}))
-    ok_json = F.col("_p").isNotNull() & (F.col("_p._corrupt").isNull() | is_json_object("json"))
-    parsed = first.withColumn("_p", F.when(ok_json, F.col("_p")))
+    parsed = decoded.withColumn("_p", parse_object("json", STREAM_POST_SCHEMA))
     reason = (F.when(F.col("value").isNull(), F.lit("no value"))
               .when(F.col("json").isNull(), F.lit("no braces"))
-              .when(~ok_json, F.lit("corrupt json"))
+              .when(F.col("_p").isNull(), F.lit("corrupt json"))
               .when(F.col("_p.id").isNull(), F.lit("no id"))
               .when(F.col("_p.text").isNull(), F.lit("no text")))
     return parsed.select(*decoded.columns, "_p.id", "_p.created_at", "_p.text", reason.alias("reason"))
@@ -51,19 +46,17 @@ def score_posts(posts: DataFrame, lexicon: LexiconSets, forest: Forest) -> DataF
 
 
 def score_batch(batch: DataFrame, batch_id: int, lexicon: LexiconSets, forest: Forest, collection: str,
-                quarantine: str, sender: Callable[[str], None] | None = None, batch_size: int = 100,
+                quarantine: str, outbox: str, sender: Callable[[str], None] | None = None, batch_size: int = 100,
                 compact_every: int | None = None) -> None:
     """Write one micro-batch: quarantine, upsert documents, send them, and now and then compact."""
     parsed = parse_records(batch).persist()
     rejected = parsed.filter(F.col("reason").isNotNull()).select(
         "topic_partition", "record_offset", "record_ts", "value", "reason")
     append_committed(rejected, quarantine, batch_id, partition_col="write_id")
-    docs = score_posts(parsed.filter(F.col("reason").isNull()), lexicon, forest).select(*SENTIMENT_COLUMNS)
-    attempt = append_versions(docs, collection, batch_id)
-    if sender is not None:
-        folder = f"{collection}/{BATCH}={int(batch_id):012d}.{attempt}"
-        stored = docs.sparkSession.read.parquet(folder).select(*SENTIMENT_COLUMNS)
-        send_requests(json_requests(stored, document_json(stored), batch_size), sender)
+    docs = score_posts(parsed.filter(F.col("reason").isNull()), lexicon, forest).select(*SENTIMENT_COLUMNS).persist()
+    append_versions(docs, collection, batch_id)
+    send_documents(docs, document_json(docs), outbox, batch_id, batch_size, sender)
+    docs.unpersist()
     parsed.unpersist()
     if compact_every and (int(batch_id) + 1) % compact_every == 0:
         compact(batch.sparkSession, collection)

@@ -8,11 +8,13 @@ where no broker is reachable; both give
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from murai.sinks.commits import CommitLog, attempt_value, new_attempt
+from murai.sinks.commits import COMMIT_SCHEMA, CommitLog, attempt_value, new_attempt
 
 TOPIC_SCHEMA = T.StructType([
     T.StructField("topic_partition", T.IntegerType()),
@@ -22,7 +24,7 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 RECORD_COLUMNS = ["topic_partition", "record_offset", "record_ts", "value"]
-TOPIC_PARTITIONS = 20
+ROW_BITS = 33
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
@@ -50,17 +52,45 @@ def write_kafka(df: DataFrame, servers: str, topic: str) -> None:
      .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 
 
-def write_records(df: DataFrame, folder: str, publish_id: int, partitions: int = TOPIC_PARTITIONS) -> None:
-    """Publish ``value`` rows to a record folder; publishing the same id again replaces it for readers."""
+def write_records(df: DataFrame, folder: str, publish_id: int) -> None:
+    """Publish ``value`` rows to a record folder; an id that is already published is left as it is.
+
+    Each writing task is a topic partition, and the offsets go on from one
+    publish id to the next.
+    """
+    log = CommitLog(df.sparkSession, folder)
+    if log.has(publish_id):
+        return
     extra = [c for c in df.columns if c != "value"]
     attempt = new_attempt()
-    out = df.select(F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int").alias("topic_partition"),
-                    F.lit(None).cast("binary").alias("key"), "value", *extra,
-                    F.current_timestamp().alias("record_ts"), attempt_value(publish_id, attempt).alias("write_id"))
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    out = df.select(F.spark_partition_id().alias("topic_partition"),
+                    (F.lit(int(publish_id) << ROW_BITS) + row_in_task).alias("record_offset"),
+                    F.current_timestamp().alias("record_ts"), F.lit(None).cast("binary").alias("key"), "value", *extra,
+                    attempt_value(publish_id, attempt).alias("write_id"))
     out.write.mode("append").partitionBy("write_id").parquet(folder)
-    CommitLog(df.sparkSession, folder).commit([publish_id], attempt)
+    log.commit([publish_id], attempt, schema=out.schema)
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The committed records of a record folder."""
-    return CommitLog(spark, folder).visible(spark.read.parquet(folder), "write_id")
+    log = CommitLog(spark, folder)
+    return log.visible(log.stored(), "write_id")
+
+
+def read_publish_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The publishes of a record folder as a stream of commits, for ``with_published_records``."""
+    return spark.readStream.schema(COMMIT_SCHEMA).parquet(f"{folder.rstrip('/')}/_commits")
+
+
+def with_published_records(folder: str, handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A micro-batch function that gives ``handle`` the records of the publishes committed since the last batch.
+
+    Records of a publish that failed half-way are never read.
+    """
+    def run(commits: DataFrame, batch_id: int) -> None:
+        folders = [f"{folder.rstrip('/')}/write_id={r['attempt']}" for r in commits.select("attempt").collect()]
+        if folders:
+            handle(commits.sparkSession.read.schema(TOPIC_SCHEMA).parquet(*folders).select(*RECORD_COLUMNS), batch_id)
+
+    return run

@@ -102,3 +102,23 @@ def test_load_cycle_matches_sql_on_odd_rows(spark, odd_dir, tmp_path):
     from murai.plans import load as ld
     from tests.conftest import assert_same_as_sql
     assert_same_as_sql(ld.load_cycle(spark, odd_dir, str(tmp_path / "lc"), "20160701"), ld.LOAD_CYCLE_SQL, odd_dir)
+
+
+def test_values_of_another_type_become_null(spark):
+    from murai.sources.posts import parse_posts
+    # made-up lines: mistyped values, text after the object, and an array kept as JSON text
+    lines = ['{"id":1,"text":5,"user":{"name":{"a":1},"location":"KL"},"entities":{"hashtags":[{"text":true},{"text":"x"}]}}',
+             '{"id":2,"text":"ok","place":{"bounding_box":{"type":"Polygon","coordinates":[[[1.5,2]]]}}}',
+             '{"id":3} trailing', '{"id":4}{"id":5}', '[1]', '']
+    posts, rejects = parse_posts(spark.createDataFrame([(v,) for v in lines], "line string"))
+    first, second = posts.orderBy("id").collect()
+    assert (first.text, first.user.name, first.user.location) == (None, None, "KL")
+    assert [h.text for h in first.entities.hashtags] == [None, "x"]
+    assert (second.text, second.place.bounding_box.coordinates.replace(" ", "")) == ("ok", "[[[1.5,2]]]")
+    assert rejects.count() == 4
+
+
+def test_decode_keeps_a_real_replacement_character(spark):
+    from murai.functions.payload import decode_payload
+    df = spark.createDataFrame([(bytearray(b"a\xef\xbf\xbd\xff"),)], "v binary")
+    assert df.select(decode_payload("v")).first()[0] == "a\ufffd"

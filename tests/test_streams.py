@@ -1,10 +1,13 @@
 import json
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from murai.plans import streams as st
 from murai.plans import training as tr
 from murai.schemas import POST_SCHEMA
+from murai.sinks.warehouse import read_committed
 from murai.sources.tables import read_table
 from tests.conftest import rows_of
 
@@ -67,11 +70,16 @@ def test_publish_and_collect(spark, tables_dir, tmp_path):
 
 
 def test_score_stream_sends_json_batches(spark, tables_dir, tmp_path):
-    from pathlib import Path
-    from murai.sinks.json_batches import folder_sender
     drop = tmp_path / "drop"
-    docs = st.score_stream(spark, tables_dir, str(tmp_path / "s2"), sender=folder_sender(str(drop)))
-    bodies = [json.loads(p.read_text()) for p in Path(drop).glob("*.json")]
+    drop.mkdir()
+
+    def receive(body):
+        (drop / f"{uuid.uuid4().hex}.json").write_text(body)
+
+    docs = st.score_stream(spark, tables_dir, str(tmp_path / "s2"), sender=receive)
+    bodies = [json.loads(p.read_text()) for p in drop.glob("*.json")]
+    kept = read_committed(spark, str(tmp_path / "s2" / "outbox"), "write_id")
+    assert sorted(r.body for r in kept.collect()) == sorted(p.read_text() for p in drop.glob("*.json"))
     assert all(1 <= len(b) <= 100 for b in bodies)
     sent = [d for b in bodies for d in b]
     assert len({d["id"] for d in sent}) == docs.count()
@@ -106,3 +114,43 @@ def test_score_stream_with_compaction_reads_the_same(spark, tables_dir, tmp_path
     folded = st.score_stream(spark, tables_dir, str(tmp_path / "b"), compact_every=1)
     assert (tmp_path / "b" / "sentiment" / "_snapshots").exists()
     assert rows_of(folded) == rows_of(plain)
+
+
+def test_a_failed_request_fails_the_batch(spark, tables_dir):
+    from murai.plans.collections import write_json_batches
+
+    def refuse(body):
+        raise ConnectionError("refused")
+
+    with pytest.raises(Exception, match="refused"):
+        write_json_batches(spark, tables_dir, sender=refuse).count()
+
+
+def test_a_batch_of_rejected_records_leaves_readable_tables(spark, tables_dir, tmp_path):
+    from murai.operators.forest import load_forest
+    from murai.plans.inputs import lexicon_sets
+    from murai.sinks.collection import read_latest
+    from murai.streaming.scoring import score_batch
+    from murai.streaming.topic import TOPIC_SCHEMA
+    # made-up topic records without any usable post
+    rows = [(0, i, None, None, v) for i, v in enumerate([None, b"no braces", b'{"id": 1}', b'{"id": 2, "text": 5}'])]
+    forest = load_forest(spark, tr.trained_model(spark, tables_dir).path)
+    docs, rejects, outbox = (str(tmp_path / n) for n in ("docs", "rejects", "outbox"))
+    score_batch(spark.createDataFrame(rows, TOPIC_SCHEMA), 0, lexicon_sets(spark, tables_dir), forest, docs, rejects, outbox)
+    assert read_latest(spark, docs).count() == 0
+    assert read_committed(spark, outbox, "write_id").count() == 0
+    reasons = {r.record_offset: r.reason for r in read_committed(spark, rejects, "write_id").collect()}
+    assert reasons == {0: "no value", 1: "no braces", 2: "no text", 3: "no text"}
+
+
+def test_feed_reaches_the_fact_table_once(spark, odd_dir, tmp_path):
+    from murai.operators.documents import flatten_posts
+    from murai.operators.filters import filter_feed
+    root = str(tmp_path / "f")
+    fact = rows_of(st.feed_to_warehouse(spark, odd_dir, root))
+    posts = filter_feed(read_table(spark, odd_dir, "post_feed").filter("id IS NOT NULL"))
+    line = F.regexp_replace(F.to_json(F.struct(*POST_SCHEMA.fieldNames())), r"(?<!\\)((?:\\\\)*)\\[nr]", "$1 ")
+    spaced = posts.select(F.from_json(line, POST_SCHEMA).alias("p")).select("p.*")
+    assert fact == rows_of(flatten_posts(spaced))
+    assert rows_of(st.feed_to_warehouse(spark, odd_dir, root)) == fact
+    assert st.feed_to_warehouse(spark, odd_dir, root, publish_id=2).count() == 2 * len(fact)
