@@ -2,20 +2,21 @@
 
 Scoring follows the trees' own votes: each tree votes for the class of the
 leaf a row reaches and the class with most votes wins, ties to the lowest
-class. The trees come from the saved model's node table (at most
-``num_trees * 2^(depth+1)`` rows) and are compiled into one CASE expression
-each, so scoring is a plain projection that runs in the JVM, needs no
-shuffle and works unchanged on a stream.
+class. The model finds the leaves and its node table (at most
+``num_trees * 2^(depth+1)`` rows) gives their classes, so scoring is a
+projection that runs in the JVM, needs no shuffle and works unchanged on a
+stream.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murai.schemas import FEATURE_NAMES
@@ -114,6 +115,14 @@ def _read_forest(spark: SparkSession, model_path: str, features: list[str]) -> F
     return Forest(model, trees, tuple(features), model.numClasses)
 
 
+def forest_in_memory(model: RandomForestClassificationModel, features: list[str] = FEATURE_NAMES) -> Forest:
+    """A fitted forest that has not been saved; the classes of its leaves come from the model's own description."""
+    described = re.split(r"Tree \d+ \(weight", model.toDebugString)[1:]
+    trees = tuple(tuple(Node(i, int(float(c)), -1, -1, -1, None)
+                        for i, c in enumerate(re.findall(r"Predict: ([\d.]+)", tree))) for tree in described)
+    return Forest(model, trees, tuple(features), model.numClasses)
+
+
 def save_forest(model: RandomForestClassificationModel, path: str) -> str:
     model.write().save(path)
     return path
@@ -214,32 +223,27 @@ def tree_summary(spark: SparkSession, model_path: str, num_classes: int) -> Data
     return spark.createDataFrame(rows, "tree_id int, depth int, nodes int, leaves int, num_classes int")
 
 
-def permutation_importance(test: DataFrame, forest: Forest, label: str = "label", seed: int = 7,
+def permutation_importance(test: DataFrame, forest: Forest, label: str = "label",
                            features: list[str] | None = None) -> DataFrame:
     """Per feature: test accuracy minus the accuracy with that feature's values permuted.
 
     Rows must carry distinct random keys ``_r1`` and ``_r2``. Each feature is
-    permuted by pairing every row's rank under the row keys with the value
-    at the same rank under a feature-specific key, inside key buckets of at
-    most about a million rows. All features are permuted, re-scored and
-    aggregated in one job.
+    permuted by numbering the rows in the order of their random keys and
+    moving its values on by a distance of its own. All features are permuted,
+    re-scored and aggregated in one job.
     """
+    from murai.operators.ranking import global_rank
     from murai.operators.sampling import KEY1, KEY2
 
     feats = features or list(forest.features)
-    n = test.count()
-    buckets = max(1, -(-n // 1_000_000))
     correct = (F.col("prediction") == F.col(label).cast("int")).cast("double")
     base = vote(test, forest).agg(F.avg(correct)).first()[0] or 0.0
-    keyed = test.withColumn("_bucket", F.pmod(F.col(KEY2), F.lit(buckets)))
-    targets = keyed.withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(KEY1, KEY2)))
-    ranks = [F.row_number().over(Window.partitionBy("_bucket").orderBy(
-        F.xxhash64(F.lit(seed + i), F.col(KEY1), F.col(KEY2)), KEY1, KEY2)).alias(f"_k{i}") for i in range(len(feats))]
-    values = keyed.select("_bucket", *ranks, *[F.col(f).cast("double").alias(f"_v{i}") for i, f in enumerate(feats)])
-    long = values.select("_bucket", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("_feature"), F.col(f"_k{i}").alias("_rank"), F.col(f"_v{i}").alias("_value"))
-        for i, f in enumerate(feats)])).alias("_p")).select("_bucket", "_p.*")
-    swapped = targets.join(long, ["_bucket", "_rank"]).withColumns(
+    ranked = global_rank(test, [F.col(KEY1), F.col(KEY2)], "_rank")
+    n = max(1, ranked.count())
+    moved = [F.struct(F.lit(f).alias("_feature"), F.pmod(F.col("_rank") + max(1, (i + 1) * n // (len(feats) + 1)), F.lit(n))
+                      .alias("_place"), F.col(f).cast("double").alias("_value")) for i, f in enumerate(feats)]
+    values = ranked.select(F.explode(F.array(*moved)).alias("_m")).select("_m.*")
+    swapped = ranked.withColumn("_place", F.pmod("_rank", F.lit(n))).join(values, "_place").withColumns(
         {f: F.when(F.col("_feature") == f, F.col("_value")).otherwise(F.col(f)) for f in feats})
     acc = vote(swapped, forest).groupBy("_feature").agg(F.avg(correct).alias("_acc"))
     out = acc.select(F.col("_feature").alias("feature"), (F.lit(float(base)) - F.col("_acc")).alias("importance"))

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from murai.operators.documents import flatten_posts
 from murai.operators.features import extract_features
 from murai.operators.forest import load_forest, vote
+from murai.operators import influence
 from murai.plans import sql_parts as q
+from murai.plans.collections import UPSERT_DOCUMENTS_SQL
 from murai.plans.inputs import lexicon_sets, table
 from murai.plans.training import trained_model
 from murai.sources.posts import parse_posts
 from murai.sources.landing import FINISHED_FILE
-from murai.sources.tables import spread
+from murai.sinks.collection import VERSION, latest_per_key
 from murai.streaming.scoring import parse_records
 
 
@@ -56,7 +58,7 @@ def hashtag_sentiment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per local date and hashtag: scored posts and the share the forest calls positive."""
     forest = load_forest(spark, trained_model(spark, tables_dir).path)
     lex = lexicon_sets(spark, tables_dir)
-    posts = spread(table(spark, tables_dir, "post_feed").filter(F.col("text").isNotNull()))
+    posts = table(spark, tables_dir, "post_feed").filter(F.col("text").isNotNull())
     fact = flatten_posts(posts).filter(F.col("date_id").isNotNull())
     scored = vote(extract_features(fact.select("date_id", "entities_hashtags", "text"), lex), forest)
     tags = F.array_distinct(F.filter(F.col("entities_hashtags.text"), lambda t: t.isNotNull()))
@@ -74,3 +76,37 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = (parse_records(table(spark, tables_dir, "topic_records")).filter(F.col("reason").isNotNull())
              .groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).withColumn("source", F.lit("topic")))
     return landing.unionByName(topic).select("source", "reason", "rows")
+
+
+def account_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account of the feed with how many accounts mention it and its influence (PageRank) score."""
+    posts = table(spark, tables_dir, "post_feed")
+    pairs = posts.select(F.col("user.screen_name").alias("author"),
+                         F.explode_outer("entities.user_mentions.screen_name").alias("mentioned")).distinct().persist()
+    accounts = (pairs.select(F.explode(F.array("author", "mentioned")).alias("screen_name"))
+                .filter(F.col("screen_name").isNotNull()).distinct())
+    links = pairs.filter(F.col("author") != F.col("mentioned"))
+    return influence.account_influence(links, accounts)
+
+
+def sentiment_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local month and country of the post's place: documents and the share that is positive."""
+    log = table(spark, tables_dir, "sentiment_doc_log").select("id", VERSION, "date_id", "sentiment")
+    docs = latest_per_key(log).filter(F.col("date_id").isNotNull())
+    places = (table(spark, tables_dir, "recent_posts")
+              .select(F.col("id").cast("string").alias("id"), F.col("place.country_code").alias("place_country_code"))
+              .filter(F.col("place_country_code").isNotNull()).distinct())
+    month = F.floor(F.col("date_id") / 100).cast("int").alias("month_id")
+    counts = docs.join(places, "id", "left").groupBy(month, "place_country_code").agg(
+        F.count(F.lit(1)).alias("docs"), F.count_if(F.col("sentiment") == 1).alias("positive"))
+    return counts.withColumn("positive_share", F.col("positive") / F.col("docs"))
+
+
+SENTIMENT_BY_PLACE_SQL = f"""
+WITH d AS ({UPSERT_DOCUMENTS_SQL}),
+p AS (SELECT CAST(id AS VARCHAR) AS id, any_value(place.country_code) AS place_country_code FROM recent_posts GROUP BY 1)
+SELECT CAST(date_id // 100 AS INTEGER) AS month_id, place_country_code, count(*) AS docs,
+       count(*) FILTER (WHERE sentiment = 1) AS positive,
+       (count(*) FILTER (WHERE sentiment = 1)) / count(*) AS positive_share
+FROM d LEFT JOIN p ON p.id = d.id WHERE date_id IS NOT NULL GROUP BY 1, 2
+"""

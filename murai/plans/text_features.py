@@ -12,11 +12,10 @@ from murai.operators.documents import with_time_keys
 from murai.plans import sql_parts as q
 from murai.plans.inputs import lexicon_sets, lexicon_table, table
 from murai.schemas import FEATURE_NAMES
-from murai.sources.tables import spread
 
 
 def _texts(spark: SparkSession, tables_dir: str, name: str = "post_feed") -> DataFrame:
-    return spread(table(spark, tables_dir, name).filter(F.col("text").isNotNull()))
+    return table(spark, tables_dir, name).filter(F.col("text").isNotNull())
 
 
 def hourly_sentiment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,7 +28,7 @@ def hourly_sentiment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     lex = lexicon_sets(spark, tables_dir)
     posts = table(spark, tables_dir, "post_feed").filter(F.col("text").isNotNull()).select("created_at", "text")
     keyed = with_time_keys(posts).filter(F.col("date_id").isNotNull()).select("date_id", "hour_id", "text")
-    scored = feat.language_features(spread(keyed), lex)
+    scored = feat.language_features(keyed, lex)
     return (scored.groupBy("date_id", "hour_id")
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.sum("number_of_words").alias("words"),

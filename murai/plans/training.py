@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -11,13 +12,17 @@ from pyspark.sql import functions as F
 
 from murai.operators import forest as fo
 from murai.operators import sampling as sa
+from murai.operators.documents import document_json, sentiment_documents
 from murai.operators.features import extract_features
 from murai.plans.inputs import lexicon_sets, table
 from murai.schemas import FEATURE_NAMES, LABEL
 from murai.session import work_dir
 from murai.sinks import feature_files as ff
+from murai.sinks.collection import VERSION, append_versions, read_latest
+from murai.sinks.commits import CommitLog
+from murai.sinks.json_batches import send_documents
 from murai.sources.corpus import read_libsvm as read_libsvm_file
-from murai.sources.tables import spread, table_state
+from murai.sources.tables import table_state
 
 SPLIT_SEED = 70
 TRAIN_SHARE = 0.7
@@ -30,7 +35,7 @@ def feature_table(spark: SparkSession, tables_dir: str, corpus: DataFrame | None
     lex = lexicon_sets(spark, tables_dir)
     corpus = corpus if corpus is not None else table(spark, tables_dir, "labeled_corpus")
     corpus = corpus.filter(F.col(LABEL).isNotNull() & F.col("text").isNotNull())
-    feats = extract_features(spread(corpus.select("id", LABEL, "text")), lex)
+    feats = extract_features(corpus.select("id", LABEL, "text"), lex)
     return feats.select("id", F.col(LABEL).cast("double").alias(LABEL), *FEATURE_NAMES)
 
 
@@ -53,6 +58,7 @@ class TrainedModel:
     test_rows: int
     errors: int
     test_path: str
+    model: RandomForestClassificationModel
 
 
 _TRAINED: dict[tuple[str, ...], TrainedModel] = {}
@@ -77,7 +83,7 @@ def train(spark: SparkSession, tables_dir: str, root: str | None = None, seed: i
     test = split.filter(F.col("part") == "test")
     scored = fo.evaluate(fo.vote(test, forest), LABEL).first()
     train_rows = split.filter(F.col("part") == "train").count()
-    return TrainedModel(path, train_rows, int(scored["rows"]), int(scored["wrong"]), f"{base}/split")
+    return TrainedModel(path, train_rows, int(scored["rows"]), int(scored["wrong"]), f"{base}/split", model)
 
 
 def trained_model(spark: SparkSession, tables_dir: str) -> TrainedModel:
@@ -110,7 +116,7 @@ def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _score_corpus(spark: SparkSession, tables_dir: str, forest: fo.Forest) -> DataFrame:
     lex = lexicon_sets(spark, tables_dir)
-    corpus = spread(table(spark, tables_dir, "labeled_corpus").filter(F.col("text").isNotNull()))
+    corpus = table(spark, tables_dir, "labeled_corpus").filter(F.col("text").isNotNull())
     return fo.class_probabilities(extract_features(corpus.select("id", LABEL, "text"), lex), forest)
 
 
@@ -132,11 +138,11 @@ def save_load_model(spark: SparkSession, tables_dir: str, path: str | None = Non
     """Score with the trained model and with a saved-and-reloaded copy, side by side."""
     m = trained_model(spark, tables_dir)
     target = path or f"{work_dir(spark, 'model-copy')}/forest"
-    fo.save_forest(RandomForestClassificationModel.load(m.path), target)
-    before = fo.load_forest(spark, m.path)
+    fo.save_forest(m.model, target)
+    before = fo.forest_in_memory(m.model)
     after = fo.load_forest(spark, target)
     lex = lexicon_sets(spark, tables_dir)
-    corpus = spread(table(spark, tables_dir, "labeled_corpus").filter(F.col("text").isNotNull()))
+    corpus = table(spark, tables_dir, "labeled_corpus").filter(F.col("text").isNotNull())
     feats = extract_features(corpus.select("id", "text"), lex)
     first = fo.vote(feats, before).withColumnRenamed("prediction", "before").drop(
         "votes", *[f"votes_{c}" for c in range(before.num_classes)])
@@ -204,16 +210,50 @@ def compare_feature_sets(spark: SparkSession, tables_dir: str, seed: int = 1234)
                                       "wrong bigint, accuracy double")
 
 
-def predict_posts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_posts_batch(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """One predicted class per distinct staged post id, from the saved forest."""
     forest = fo.load_forest(spark, trained_model(spark, tables_dir).path)
     lex = lexicon_sets(spark, tables_dir)
-    posts = spread(table(spark, tables_dir, "post_feed").filter(F.col("id").isNotNull() & F.col("text").isNotNull()))
+    posts = table(spark, tables_dir, "post_feed").filter(F.col("id").isNotNull() & F.col("text").isNotNull())
     scored = fo.vote(extract_features(posts.select("id", "text"), lex), forest)
     # Rows are scored where they are read; only (id, text hash, class) is shuffled to keep one text's class per id.
     pick = F.struct(F.xxhash64("text").alias("h"), F.col("prediction").alias("p"))
     one = scored.groupBy("id").agg(F.min_by("prediction", pick).alias("prediction"))
-    return one.select("id", F.col("prediction").cast("int").alias("prediction"))
+    target = path or f"{work_dir(spark, 'predictions')}/predictions"
+    one.select("id", F.col("prediction").cast("int").alias("prediction")).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def refresh_sentiment_docs(spark: SparkSession, tables_dir: str, root: str | None = None,
+                           sender: Callable[[str], None] | None = None) -> DataFrame:
+    """Score the sentiment collection again with the current model and add recent posts that have no document.
+
+    New and changed documents are sent first and then stored as the next
+    version, so a run that fails while sending can be repeated whole, and a
+    run that finds no difference sends and stores nothing. Returns every
+    document with its former class (NULL for a new one).
+    """
+    base = root or work_dir(spark, "refresh")
+    collection, fields = f"{base}/sentiment", ["id", "created_at", "date_id", "hour_id", "text"]
+    log = CommitLog(spark, collection)
+    if not log.has(0):
+        append_versions(table(spark, tables_dir, "sentiment_doc_log"), collection, 0, version=F.col(VERSION))
+    old = read_latest(spark, collection).select(*fields, F.col(LABEL).alias("old_sentiment"), VERSION)
+    posts = table(spark, tables_dir, "recent_posts").filter(F.col("text").isNotNull())
+    posts = posts.select("id", "created_at", "text").dropDuplicates(["id"]).withColumn(LABEL, F.lit(None).cast("int"))
+    new = sentiment_documents(posts).join(old.select("id"), "id", "left_anti").select(*fields)
+    forest = fo.load_forest(spark, trained_model(spark, tables_dir).path)
+    scored = fo.vote(extract_features(old.unionByName(new, allowMissingColumns=True), lexicon_sets(spark, tables_dir)), forest)
+    target = f"{work_dir(spark, 'refreshed')}/documents"
+    scored.select(*fields, "old_sentiment", F.col("prediction").alias(LABEL), VERSION).write.parquet(target)
+    result = spark.read.parquet(target)
+    changed = result.filter(~F.col("old_sentiment").eqNullSafe(F.col(LABEL))).select(*fields, LABEL)
+    if not changed.isEmpty():
+        batch = log.current().agg(F.max("key")).first()[0] + 1
+        version = result.agg(F.max(VERSION)).first()[0] or 0
+        send_documents(changed, document_json(changed), f"{base}/outbox", batch, sender=sender)
+        append_versions(changed, collection, batch, version=F.lit(version + 1).cast("bigint"))
+    return result.drop(VERSION)
 
 
 def prepare_training_set(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

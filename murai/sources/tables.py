@@ -15,16 +15,3 @@ def table_state(df: DataFrame) -> str:
     """A value that changes when the files behind a table do: their names, sizes and times."""
     files = df.select(F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file"))
     return str(files.distinct().agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0])
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster when it arrives in fewer partitions than cores.
-
-    Large inputs arrive in many file splits and are left as they are, so the
-    round-robin exchange is only paid when a few big row groups would
-    otherwise leave most cores idle during text-heavy work.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from murai.plans import posts as pp
@@ -27,3 +28,31 @@ def test_quarantine_summary_counts(spark, odd_dir):
     _, rejects = parse_posts(lines)
     assert sum(v for (s, _), v in rows.items() if s == "landing") == rejects.count()
     assert all(v > 0 for v in rows.values())
+
+
+@pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
+def test_sentiment_by_place_matches_sql(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_same_as_sql(rp.sentiment_by_place(spark, d), rp.SENTIMENT_BY_PLACE_SQL, d)
+
+
+def test_influence_equals_the_exact_solution(spark, tmp_path):
+    import numpy as np
+    from murai.schemas import POST_SCHEMA
+    # made-up posts: a chain, a pair that mentions each other, a self-mention, a repeat and an account nobody links to
+    mentions = [("a", ["b"]), ("b", ["c", "d"]), ("d", ["b"]), ("e", ["e", "b"]), ("a", ["b"]), ("f", []), (None, ["g"])]
+    posts = [(i, None, None, None, None, ([], [(m, m) for m in ms], []), "t", (who, *[None] * 9), None, None)
+             for i, (who, ms) in enumerate(mentions)]
+    spark.createDataFrame(posts, POST_SCHEMA).write.parquet(str(tmp_path / "post_feed.parquet"))
+    got = {r.screen_name: r for r in rp.account_influence(spark, str(tmp_path)).collect()}
+    names = sorted("abcdefg")
+    links = {(w, m) for w, ms in mentions for m in ms if w and w != m}
+    step = np.full((7, 7), 1 / 7)
+    for j, who in enumerate(names):
+        out = [m for w, m in links if w == who]
+        if out:
+            step[:, j] = [(n in out) / len(out) for n in names]
+    exact = np.linalg.solve(np.eye(7) - 0.85 * step, np.full(7, 0.15 / 7))
+    assert sorted(got) == names
+    assert all(abs(got[n].score / s - 1) < 1e-3 for n, s in zip(names, exact))
+    assert got["b"].mentioned_by == 3 and got["g"].mentioned_by == 0

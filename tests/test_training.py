@@ -134,3 +134,19 @@ def test_training_repeats_with_the_same_seed(spark, odd_dir):
     a = fo.describe_forest(spark, first.path)
     b = fo.describe_forest(spark, second.path)
     assert rows_of(a) == rows_of(b)
+
+
+def test_refresh_sends_and_stores_changes_once(spark, tables_dir, tmp_path):
+    from murai.sinks.collection import read_latest
+    from murai.sinks.warehouse import read_committed
+    root = str(tmp_path / "r")
+    first = tr.refresh_sentiment_docs(spark, tables_dir, root).persist()
+    changed = first.filter("old_sentiment IS NULL OR old_sentiment <> sentiment").count()
+    assert first.count() == first.select("id").distinct().count()
+    assert first.filter("old_sentiment IS NULL").count() > 0
+    assert read_committed(spark, f"{root}/outbox", "write_id").agg({"docs": "sum"}).first()[0] == changed
+    stored = read_latest(spark, f"{root}/sentiment").select("id", "text", "sentiment")
+    assert rows_of(stored) == rows_of(first.select("id", "text", "sentiment"))
+    again = tr.refresh_sentiment_docs(spark, tables_dir, root)
+    assert again.filter("old_sentiment IS NULL OR old_sentiment <> sentiment").count() == 0
+    assert read_committed(spark, f"{root}/outbox", "write_id").agg({"docs": "sum"}).first()[0] == changed
