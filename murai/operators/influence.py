@@ -20,9 +20,12 @@ def account_influence(links: DataFrame, accounts: DataFrame, damping: float = DA
     ``accounts`` every distinct screen_name. Each account starts with one
     unit of attention, and each step passes a share on along the links;
     scores are the sums, scaled to add up to 1, which also spreads what
-    accounts without links would pass on evenly over all accounts. Steps end
-    when what is still under way, all of it together, could not change any
-    score by more than ``tolerance``.
+    accounts without links would pass on evenly over all accounts.
+
+    Steps end when no score can change by more than its ``tolerance`` share.
+    If no account receives more than r times what it received a step before,
+    the same holds for all later steps, so r / (1 - r) times the last step
+    bounds what is to come; all that is still under way bounds it too.
     """
     shared_root(links.sparkSession)
     degree = links.groupBy("author").agg(F.count(F.lit(1)).alias("n"))
@@ -32,16 +35,22 @@ def account_influence(links: DataFrame, accounts: DataFrame, damping: float = DA
     keeps = accounts.select(F.col("screen_name").alias("account"), F.col("screen_name").alias("to"),
                             F.lit(None).cast("double").alias("share"))
     graph = passes.unionByName(keeps).repartition("account").persist()
-    state = accounts.select(F.col("screen_name").alias("account"), F.lit(1.0).alias("moving"), F.lit(1.0).alias("total"))
+    state = accounts.select(F.col("screen_name").alias("account"), F.lit(1.0).alias("moving"), F.lit(1.0).alias("total"),
+                            F.lit(1.0).alias("before"))
     while True:
         for _ in range(STEPS_PER_CHECK):
             moved = F.col("share") * F.col("moving")
             state = (graph.join(state, "account").groupBy(F.col("to").alias("account"))
                      .agg(F.coalesce(F.sum(moved), F.lit(0.0)).alias("moving"),
-                          F.sum(F.coalesce(moved, F.col("total"))).alias("total")))
+                          F.sum(F.coalesce(moved, F.col("total"))).alias("total"),
+                          F.sum(F.when(F.col("share").isNull(), F.col("moving"))).alias("before")))
         state = state.checkpoint(eager=True)
-        sums = state.agg(F.sum("moving").alias("moving"), F.sum("total").alias("total")).first()
-        if (sums["moving"] or 0.0) * damping / (1 - damping) <= tolerance:
+        growth = F.when(F.col("moving") > 0, F.coalesce(F.try_divide("moving", "before"), F.lit(float("inf"))))
+        sums = state.agg(F.sum("moving").alias("moving"), F.sum("total").alias("total"), F.max(growth).alias("growth"),
+                         F.max(F.col("moving") / F.col("total")).alias("change")).first()
+        r = sums["growth"] or 0.0
+        if (sums["moving"] or 0.0) * damping / (1 - damping) <= tolerance or (
+                r < 1 and sums["change"] * r / (1 - r) <= tolerance):
             break
     fans = links.groupBy(F.col("mentioned").alias("account")).agg(F.count(F.lit(1)).alias("mentioned_by"))
     graph.unpersist()
