@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from murai.llm.scratch import stored
 
 NEIGHBOURS = 20
-TABLES = 12
+#: Tables with one rotation each, and how many times as many every further rotation takes: a neighbour must be near in
+#: all rotations of a table, which holds in only a third to a quarter as many tables.
+TABLES, MORE_TABLES = 12, 4
 #: Nearest axes that a query tries for each rotation of a table.
 PROBES = 20
 #: Vectors wanted in a bucket, which sets the rotations per table, and the most that one task compares at once.
@@ -73,6 +75,12 @@ def lift(x: np.ndarray, longest: float, query: bool) -> np.ndarray:
     return out
 
 
+def layout(count: int, size: int, tables: int = TABLES) -> tuple[int, int]:
+    """Rotations per table, and tables, for ``count`` vectors of ``size`` components."""
+    turns = max(1, round(math.log(max(count / BUCKET, 1)) / math.log(4 * size)))
+    return turns, tables * MORE_TABLES ** (turns - 1)
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows with finite components that are not all zero, as (vec_id, embedding) with the vector's length."""
     finite = ~F.exists("embedding", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
@@ -94,13 +102,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     count, longest, size = vectors.agg(F.count("*"), F.max("norm"), F.max(F.size("embedding"))).first()
     if not count:
         return vectors.sparkSession.createDataFrame([], RESULT)
-    turns = max(1, round(math.log(max(count / BUCKET, 1)) / math.log(4 * size)))
+    turns, tables = layout(count, size, tables)
 
     def hashed(query: bool):
+        step = max(1, 1000 // probes ** (turns - 1)) if query else 1000
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for first in range(0, batch.num_rows, 1000):
-                    part = batch.slice(first, 1000)
+                for first in range(0, batch.num_rows, step):
+                    part = batch.slice(first, step)
                     x = np.stack(part.column("embedding").to_numpy(zero_copy_only=False)).astype(float)
                     for table in range(tables):
                         numbers = buckets(lift(x, longest, query), table, turns, probes if query else 1)

@@ -85,6 +85,20 @@ def test_neighbours_are_mostly_the_true_ones(spark):
     assert len(found) == 75 * 20 and hits >= 0.9 * len(found)
 
 
+@pytest.mark.parametrize("count, rotations", [(10 ** 5, 1), (10 ** 7, 2)])
+def test_true_neighbours_share_a_bucket_at_every_table_size(count, rotations):
+    x = np.random.default_rng(3).normal(size=(2000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near = np.argsort(-(x[:40] @ x.T), axis=1)[:, 1:21]
+    turns, tables = cross_polytope.layout(count, 64)
+    met = np.zeros(near.shape, bool)
+    for table in range(tables):
+        own = cross_polytope.buckets(cross_polytope.lift(x, 1, False), table, turns, 1)[:, 0]
+        probed = cross_polytope.buckets(cross_polytope.lift(x[:40], 1, True), table, turns, cross_polytope.PROBES)
+        met |= (own[near][:, :, None] == probed[:, None]).any(2)
+    assert turns == rotations and met.mean() >= 0.9, met.mean()
+
+
 def test_mixture_reaches_its_targets(spark):
     r = random.Random(1)
     rows = [(i, "w " * r.choice([0, 1, 30, 900, 4000]), r.choice(["a", "a", "a", "b", "c", "d", None])) for i in range(300)]
