@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -90,18 +91,47 @@ def usable(vectors: DataFrame) -> DataFrame:
             .where("norm > 0"))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS, tables: int = TABLES,
-                       probes: int = PROBES) -> DataFrame:
-    """The ``neighbours`` vectors with the largest inner products for each query, but not the query's own row.
+def compared(queries: DataFrame, vectors: DataFrame, key: list[str], neighbours: int) -> DataFrame:
+    """The best ``neighbours`` of each query among the vectors with the same key, by exact inner products."""
+    def ranked(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if own.empty or others.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        others = others.drop_duplicates("vec_id").sort_values("vec_id")
+        own = own.drop_duplicates("vec_id")
+        ids, vectors = others.vec_id.to_numpy(), np.stack(others.embedding).astype(float).T
+        found = []
+        for first in range(0, len(own), 1000):
+            part = own.iloc[first:first + 1000]
+            asked = part.vec_id.to_numpy()
+            scores = np.stack(part.embedding).astype(float) @ vectors
+            scores[asked[:, None] == ids] = -np.inf
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :neighbours]
+            found.append(pd.DataFrame({"query_id": np.repeat(asked, best.shape[1]), "vec_id": ids[best].ravel(),
+                                       "score": np.take_along_axis(scores, best, 1).ravel()}))
+        found = pd.concat(found)
+        return found[found.score > -np.inf]
 
-    ``vectors`` and ``queries`` have vec_id and embedding, all of one length. Ties go to the smaller id. Vectors that
-    are null, zero or hold null or non-finite components take no part. Repeated rows count once. A bucket with more
-    than ``BLOCK`` vectors is split into blocks, each searched by all of its queries.
-    """
-    vectors, queries = usable(vectors), usable(queries)
-    count, longest, size = vectors.agg(F.count("*"), F.max("norm"), F.max(F.size("embedding"))).first()
-    if not count:
-        return vectors.sparkSession.createDataFrame([], RESULT)
+    return (queries.groupBy(*key).cogroup(vectors.groupBy(*key))
+            .applyInPandas(ranked, "query_id long, vec_id long, score double"))
+
+
+def search_all(queries: DataFrame, vectors: DataFrame, neighbours: int) -> DataFrame:
+    """Compare every query with every vector, in blocks of both."""
+    parts, blocks = (max(1, -(-df.count() // BLOCK)) for df in (queries, vectors))
+
+    def dealt(df: DataFrame, own: str, count: int, other: str, copies: int) -> DataFrame:
+        # New names for the columns: both sides may come from one table, and cogroup could not tell them apart.
+        return df.select(F.col("vec_id").alias("vec_id"), F.col("embedding").alias("embedding"),
+                         F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int").alias(own),
+                         F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other))
+
+    return compared(dealt(queries, "part", parts, "block", blocks), dealt(vectors, "block", blocks, "part", parts),
+                    ["part", "block"], neighbours)
+
+
+def search_buckets(queries: DataFrame, vectors: DataFrame, count: int, longest: float, size: int, neighbours: int,
+                   tables: int, probes: int) -> DataFrame:
+    """Compare every query with the vectors in the buckets that it probes; ``longest`` is the length that scales them."""
     turns, tables = layout(count, size, tables)
 
     def hashed(query: bool):
@@ -121,30 +151,56 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
                             ["table", "bucket", "vec_id", "embedding"])
         return run
 
-    columns = f"table int, bucket long, vec_id long, embedding {dict(vectors.dtypes)['embedding']}"
-    members = stored(vectors.select("vec_id", "embedding").mapInArrow(hashed(False), columns), "buckets")
+    def columns(df: DataFrame) -> str:
+        return f"table int, bucket long, vec_id long, embedding {dict(df.dtypes)['embedding']}"
+
+    members = stored(vectors.select("vec_id", "embedding").mapInArrow(hashed(False), columns(vectors)), "buckets")
     sizes = (members.groupBy("table", "bucket").count()
              .select("table", "bucket", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
     members = members.join(sizes, ["table", "bucket"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int")).drop("blocks")
-    probing = (queries.select("vec_id", "embedding").mapInArrow(hashed(True), columns).join(sizes, ["table", "bucket"])
+    probing = (queries.select("vec_id", "embedding").mapInArrow(hashed(True), columns(queries)).join(sizes, ["table", "bucket"])
                .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks"))
+    return compared(probing, members, ["table", "bucket", "block"], neighbours)
 
-    def ranked(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        if own.empty or others.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        others = others.drop_duplicates("vec_id").sort_values("vec_id")
-        own = own.drop_duplicates("vec_id")
-        ids, asked = others.vec_id.to_numpy(), own.vec_id.to_numpy()
-        scores = np.stack(own.embedding).astype(float) @ np.stack(others.embedding).astype(float).T
-        scores[asked[:, None] == ids] = -np.inf
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :neighbours]
-        found = pd.DataFrame({"query_id": np.repeat(asked, best.shape[1]), "vec_id": ids[best].ravel(),
-                              "score": np.take_along_axis(scores, best, 1).ravel()})
-        return found[found.score > -np.inf]
 
-    key = ["table", "bucket", "block"]
-    found = (probing.groupBy(*key).cogroup(members.groupBy(*key))
-             .applyInPandas(ranked, "query_id long, vec_id long, score double"))
-    nearest = F.slice(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("away"), "vec_id"))), 1, neighbours)
-    return (found.groupBy("query_id").agg(nearest.alias("found")).select("query_id", F.posexplode("found").alias("rank", "hit"))
+def best_of(found: DataFrame, neighbours: int) -> DataFrame:
+    """The best ``neighbours`` of each query, with ranks. A vector found in several places counts once."""
+    nearest = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("away"), "vec_id"))), 1, neighbours)
+    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+            .groupBy("query_id").agg(nearest.alias("found")).select("query_id", F.posexplode("found").alias("rank", "hit"))
             .select("query_id", (F.col("rank") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.away")).alias("score")))
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS, tables: int = TABLES,
+                       probes: int = PROBES) -> DataFrame:
+    """The ``neighbours`` vectors with the largest inner products for each query, but not the query's own row.
+
+    ``vectors`` and ``queries`` have vec_id and embedding, all of one length. Ties go to the smaller id. Vectors that
+    are null, zero or hold null or non-finite components take no part. Repeated rows count once. A bucket with more
+    than ``BLOCK`` vectors is split into blocks, each searched by all of its queries.
+
+    Vectors are hashed in bands whose lengths differ by less than a factor of two, as much shorter ones would all lie in
+    nearly the same bucket. Bands of up to ``BLOCK`` vectors are searched whole. Queries that then have fewer than
+    ``neighbours`` results are compared with all vectors.
+    """
+    vectors, queries = usable(vectors), usable(queries)
+    longest, size = vectors.agg(F.max("norm"), F.max(F.size("embedding"))).first()
+    if not longest:
+        return vectors.sparkSession.createDataFrame([], RESULT)
+    vectors = vectors.withColumn("band", F.floor(F.log2(F.lit(longest) / F.col("norm"))).cast("int"))
+    bands = vectors.groupBy("band").agg(F.count("*").alias("vectors"), F.max("norm").alias("longest")).collect()
+    large = [b for b in bands if b.vectors > BLOCK]
+    found = [search_buckets(queries, vectors.where(F.col("band") == b.band), b.vectors, b.longest, size, neighbours,
+                            tables, probes) for b in large]
+    if len(large) < len(bands):
+        small = [b.band for b in bands if b.vectors <= BLOCK]
+        found.append(search_all(queries, vectors.where(F.col("band").isin(small)), neighbours))
+    best = best_of(reduce(DataFrame.union, found), neighbours)
+    if not large:
+        return best
+    best = stored(best, "neighbours")
+    served = best.where(F.col("rank") == neighbours).select(F.col("query_id").alias("vec_id"))
+    short = queries.join(served, "vec_id", "left_anti")
+    if short.isEmpty():
+        return best
+    return best_of(best.select("query_id", "vec_id", "score").union(search_all(short, vectors, neighbours)), neighbours)

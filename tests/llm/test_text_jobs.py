@@ -68,7 +68,9 @@ def test_repeats_match_a_scan_of_all_strings(spark, length):
     assert [(r.n_bytes, sum(s.end - s.start for s in r.removed), bytes(r.kept)) for r in rows] == want
 
 
-def test_neighbours_are_mostly_the_true_ones(spark):
+@pytest.mark.parametrize("block", [4096, 300])
+def test_neighbours_are_mostly_the_true_ones(spark, monkeypatch, block):
+    monkeypatch.setattr(cross_polytope, "BLOCK", block)
     rng = np.random.default_rng(2)
     x = rng.normal(size=(1500, 24)) * rng.uniform(0.5, 2, (1500, 1))
     x[700:800] = x[700]
@@ -99,6 +101,25 @@ def test_true_neighbours_share_a_bucket_at_every_table_size(count, rotations):
     assert turns == rotations and met.mean() >= 0.9, met.mean()
 
 
+@pytest.mark.parametrize("count, block, stretch", [(12, 4096, 1), (12, 5, 1), (1500, 300, 100)])
+def test_no_query_lacks_neighbours(spark, monkeypatch, count, block, stretch):
+    monkeypatch.setattr(cross_polytope, "BLOCK", block)
+    x = np.random.default_rng(5).normal(size=(count, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[1] *= stretch
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    asked = range(0, count, max(1, count // 50))
+    found = cross_polytope.nearest_neighbours(df, df.where(df.vec_id.isin(*asked))).collect()
+    hits = 0
+    for q in asked:
+        scores = x @ x[q]
+        scores[q] = -np.inf
+        own = {r.vec_id for r in found if r.query_id == q}
+        assert len(own) == min(20, count - 1)
+        hits += len(own & set(np.argsort(-scores)[:len(own)]))
+    assert hits >= 0.9 * len(found)
+
+
 def test_mixture_reaches_its_targets(spark):
     r = random.Random(1)
     rows = [(i, "w " * r.choice([0, 1, 30, 900, 4000]), r.choice(["a", "a", "a", "b", "c", "d", None])) for i in range(300)]
