@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import struct
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murai.llm import (bpe_stream, cross_polytope, lsh_forest, quality_divergence, secret_entropy, shard_order,
                        source_schedule, suffix_repeats, toxicity_ordinal, url_templates)
+from murai.llm.scratch import stored
 from murai.session import work_dir
 from murai.sources.tables import read_table
 
@@ -48,16 +50,18 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_schedule.mix_sources(read_table(spark, tables_dir, "documents"))
 
 
-def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all documents as byte tokens in training order and return the index of the records, read from the shards.
+def shard_documents(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Write the token ids of all documents in training order and return the index of the records, read from the shards.
 
-    Ids are the bytes of the text; 255, which UTF-8 never uses, ends a text.
+    Ids are little-endian integers of four bytes; the vocabulary's ``<|endoftext|>`` ends a text.
     """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    end = struct.pack("<i", bpe_stream.Vocabulary(path).special["<|endoftext|>"])
     folder = work_dir(spark, "shards")
-    tokens = read_table(spark, tables_dir, "documents").select(F.col("text").cast("binary").alias("tokens"))
-    shard_order.write_training_order(tokens, folder, end=b"\xff", key=20)
-    records = shard_order.read_records(spark, folder, shard_order.SEQUENCE_TOKENS, 1)
-    return records.select("slot", "shard", "offset", F.octet_length("record").alias("n_tokens"),
+    tokens = stored(bpe_stream.encode_bytes(read_table(spark, tables_dir, "documents"), path), "tokens")
+    shard_order.write_training_order(tokens, folder, end, key=20)
+    records = shard_order.read_records(spark, folder, shard_order.SEQUENCE_TOKENS, len(end))
+    return records.select("slot", "shard", "offset", (F.octet_length("record") / len(end)).cast("int").alias("n_tokens"),
                           F.crc32("record").alias("checksum"))
 
 

@@ -2,11 +2,12 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
 
-from murai.llm import bpe_stream, cross_polytope, lsh_forest, shard_order, source_schedule, suffix_repeats
+from murai.llm import bpe_stream, cross_polytope, jobs, lsh_forest, shard_order, source_schedule, suffix_repeats
 from murai.llm.components import connected_components
 
 DOCS = "doc_id long, text string, source string"
@@ -159,3 +160,15 @@ def test_shards_hold_every_sequence_once_and_can_be_resumed(spark, tmp_path):
     assert sorted(r.slot for r in later) == list(range(70, total))
     for n in (1, 2, 5, 1000):
         assert sorted(shard_order.permute(np.arange(n), n, 9)) == list(range(n))
+
+
+def test_shards_hold_the_ids_of_the_vocabulary(spark, tmp_path):
+    texts = ["The first text, naïve.", None, "", "and another one " * 20]
+    spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = bpe_stream.Encoder(bpe_stream.Vocabulary(path))
+    end = words.vocabulary.special["<|endoftext|>"].to_bytes(4, "little")
+    want = b"".join(b"".join(ids for ids, _ in words.text(t or "")) + end for t in texts)
+    want += end * (shard_order.SEQUENCE_TOKENS - len(want) // 4)
+    [record] = jobs.shard_documents(spark, str(tmp_path)).collect()
+    assert (record.n_tokens, record.checksum) == (shard_order.SEQUENCE_TOKENS, zlib.crc32(want))
