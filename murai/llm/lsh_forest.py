@@ -1,9 +1,9 @@
 """Near-duplicate documents with an LSH forest over MinHash signatures.
 
-A text's signature is cut into trees. In each tree's sorted order the texts that share the longest prefix are
-neighbours; a region is a shared prefix of ``DEPTH`` values, and of ``DENSE_DEPTH`` where it holds more than
-``DENSE`` different texts, as unrelated texts meet there. Two texts as similar as the limit miss each other in all
-trees with a chance of 1e-7 (1e-5 in dense regions). Neighbours only propose groups: within a group, links are
+A text's signature is cut into trees. Texts that share a tree's first ``DEPTH`` values are neighbours, or its first
+``DENSE_DEPTH`` values where more than ``DENSE`` different texts share the shorter prefix, as unrelated texts meet
+there. Two texts with a similarity of 0.8 miss each other in all trees with a chance of 3e-6 (7e-4 in dense regions),
+with 0.85 of 2e-8 (1e-5). Neighbours only propose groups: within a group, links are
 decided on the whole shingle sets.
 """
 
