@@ -5,11 +5,11 @@ from __future__ import annotations
 import os
 import struct
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murai.llm import (bpe_stream, cross_polytope, lsh_forest, quality_divergence, secret_entropy, shard_order,
-                       source_schedule, suffix_repeats, toxicity_ordinal, url_templates)
+                       source_schedule, suffix_repeats, toxicity_ordinal, url_templates, whitening)
 from murai.llm.scratch import stored
 from murai.session import work_dir
 from murai.sources.tables import read_table
@@ -88,3 +88,20 @@ def trim_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     lengths = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return left.select("doc_id", "n_bytes", lengths.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 white components of every vector, one row for each component.
+
+    Entries are taken in steps of 1/64 and moved to around a million, as whole numbers. Vectors that are null or hold a
+    null or an entry that is not finite (or too large for a whole number of 64 bits) are left out.
+    """
+    def step(entry: Column) -> Column:
+        entry = entry.cast("double")
+        return F.when(F.abs(entry) < 2.0 ** 56, F.floor(entry * 64) + 1_000_000)
+
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", F.transform("embedding", step).alias("vector"))
+    white = whitening.whiten_vectors(vectors)
+    return (white.select("*", F.posexplode("whitened").alias("at", "value"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+                    F.col("explained")[F.col("at")].alias("explained"), "identity_error"))
