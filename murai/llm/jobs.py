@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murai.llm import (bpe_stream, cross_polytope, lsh_forest, quality_divergence, secret_entropy, shard_order,
-                       source_schedule, suffix_repeats, toxicity_ordinal, url_templates, whitening)
+                       source_schedule, string_kernel, suffix_repeats, toxicity_ordinal, url_templates, whitening)
 from murai.llm.scratch import stored
 from murai.session import work_dir
 from murai.sources.tables import read_table
@@ -105,3 +105,14 @@ def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (white.select("*", F.posexplode("whitened").alias("at", "value"))
             .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
                     F.col("explained")[F.col("at")].alias("explained"), "identity_error"))
+
+
+def identify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; the others, held out, show how good it is.
+
+    A hash of doc_id decides which are held out; a document without an id is not.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = read_table(spark, tables_dir, "documents")
+    found = string_kernel.identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
