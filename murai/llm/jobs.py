@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murai.llm import (bpe_stream, cross_polytope, lsh_forest, quality_divergence, secret_entropy, shard_order,
-                       source_schedule, string_kernel, suffix_repeats, toxicity_ordinal, url_templates, whitening)
+                       source_schedule, string_kernel, suffix_repeats, token_alignment, toxicity_ordinal, url_templates,
+                       whitening)
 from murai.llm.scratch import stored
 from murai.session import work_dir
 from murai.sources.tables import read_table
@@ -116,3 +117,15 @@ def identify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = string_kernel.identify_languages(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def align_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align two tokenizers over every document: sizes, a digest of the groups, and how usual the linked ids are."""
+    paths = (os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), *paths)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(aligned.select("*", digest.alias("groups_sha256"), F.monotonically_increasing_id().alias("row")).drop("groups"),
+                     "alignment")
+    weighed = aligned.drop("links").join(token_alignment.weigh_links(aligned), "row", "left")
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).cast("long").alias("n_best"),
+                          F.coalesce("count_sum", F.lit(0)).cast("long").alias("count_sum"), "groups_sha256")

@@ -66,9 +66,11 @@ def marked(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 def text_sample(labelled: DataFrame) -> DataFrame:
     """Up to ``TEXTS_PER_LANGUAGE`` different texts of each ``lang``, in an order that only their hashes decide."""
     labelled = labelled.select("lang", "text", F.xxhash64("text").alias("key")).where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-    order = Window.partitionBy("lang").orderBy("key")
-    chosen = (labelled.select("lang", "key").distinct().withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= TEXTS_PER_LANGUAGE))
+    part = F.pmod("key", F.lit(256))  # so that few rows of a frequent language are left for one task
+    chosen = labelled.select("lang", "key").distinct()
+    for group in (["lang", part], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("key"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE)
     return labelled.join(F.broadcast(chosen), ["lang", "key"]).groupBy("lang", "place").agg(F.first("text").alias("text"))
 
 
