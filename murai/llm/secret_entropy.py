@@ -24,9 +24,10 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Bits per character that the most random window must reach.
 LIMITS = {"^[0-9a-fA-F_-]+$": 3.2, "^[a-z0-9_-]+$|^[A-Z0-9_-]+$": 3.6, "": 3.8}
-#: UUIDs, paths and slugs made of words and numbers, numbers with separators.
-HARMLESS = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-            r"|^([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+)([/_=+-]+([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+))*$")
+_WORD = "([A-Z]+(?![a-z])|[A-Za-z][a-z]*|[0-9]+|)"
+#: UUIDs, paths and slugs made of words and numbers, numbers with separators. The possessive repeats keep the depth of the
+#: match independent of the text's length.
+HARMLESS = rf"^[0-9a-fA-F]{{8}}(-[0-9a-fA-F]{{4}}){{3}}-[0-9a-fA-F]{{12}}$|^{_WORD}([/_=+-]++{_WORD})*+$"
 ENTROPY = "entropy"
 
 _SPANS = "array<struct<start:int,rank:int,end:int>>"
