@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 _CJK = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{Nd}}_&&[^{_CJK}]]"
 # A word: runs of letters, marks, digits or underscores, joined by single apostrophes or periods;
-# each Han, Hiragana or Katakana character is a word by itself.
-TEXT_TERM = rf"{_WORD}+(?:['.]{_WORD}+)*|[{_CJK}]"
+# each Han, Hiragana or Katakana character is a word by itself. The possessive repeats keep the depth of the match
+# independent of the word's length.
+TEXT_TERM = rf"{_WORD}++(?:['.]{_WORD}++)*+|[{_CJK}]"
 
 TEXT_FIELDS = ["text"]
 LIST_FIELDS = {"hashtags": False, "user_mentions_screen_name": False, "user_mentions_name": True}

@@ -65,7 +65,8 @@ _TRAINED: dict[tuple[str, ...], TrainedModel] = {}
 
 
 def _corpus_key(spark: SparkSession, tables_dir: str) -> tuple[str, ...]:
-    return spark.sparkContext.applicationId, tables_dir, table_state(table(spark, tables_dir, "labeled_corpus"))
+    inputs = (table_state(table(spark, tables_dir, name)) for name in ("labeled_corpus", "lexicon_lines"))
+    return spark.sparkContext.applicationId, tables_dir, *inputs
 
 
 def train(spark: SparkSession, tables_dir: str, root: str | None = None, seed: int = SPLIT_SEED,
@@ -87,7 +88,7 @@ def train(spark: SparkSession, tables_dir: str, root: str | None = None, seed: i
 
 
 def trained_model(spark: SparkSession, tables_dir: str) -> TrainedModel:
-    """The model trained on a folder's corpus, trained again only when the corpus changes."""
+    """The model trained on a folder's corpus, trained again only when the corpus or the word lists change."""
     key = _corpus_key(spark, tables_dir)
     if key not in _TRAINED:
         _TRAINED[key] = train(spark, tables_dir)

@@ -48,3 +48,15 @@ def test_case_rules(spark):
     assert se.search_terms(spark, df, terms, "user_location", "KUALA lumpur", "any").count() == 1
     text = [r.term for r in terms.filter("field = 'text'").orderBy("pos").collect()]
     assert text == ["can't", "stop", "東", "京", "at", "s.example", "3.5"]
+
+
+def test_very_long_words_are_one_term(spark):
+    from pyspark.sql import functions as F
+
+    from murai.functions import payload, text
+    from murai.operators import search as se
+    df = spark.createDataFrame([("ab." * 130_000 + "ab end",), ("a'" * 200_000,), ("\\" * 400_001 + "n",)], "t string")
+    terms = df.select(F.transform(se.text_terms(F.col("t")), F.length).alias("n"), F.length(text.clean_text(F.lower("t"))).alias("c"),
+                      F.length(payload.scrub_newlines("t")).alias("s"), F.length(payload.decode_payload("t")).alias("d")).collect()
+    assert [r.n for r in terms] == [[390_002, 3], [399_999], [1]]
+    assert [r.s for r in terms] == [390_006, 400_000, 400_001] and [r.d for r in terms] == [390_006, 400_000, 400_002]
