@@ -222,15 +222,3 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(
         encoded, f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>, decoded string")
 
-
-def encode_bytes(docs: DataFrame, path: str) -> DataFrame:
-    """The ids of ``encode_texts`` as one binary column ``tokens``, four bytes for each id."""
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(path)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                texts = batch.column("text").slice(first, 500).to_pylist()
-                tokens = [b"".join([ids for ids, _ in words.text(text or "")]) for text in texts]
-                yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.binary())], ["tokens"])
-
-    return docs.select("text").mapInArrow(encoded, "tokens binary")

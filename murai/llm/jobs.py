@@ -8,9 +8,9 @@ import struct
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murai.llm import (bpe_stream, cross_polytope, lsh_forest, quality_divergence, secret_entropy, shard_order,
-                       source_schedule, string_kernel, suffix_repeats, token_alignment, toxicity_ordinal, url_templates,
-                       whitening)
+from murai.llm import (bpe_stream, byte_tokens, cross_polytope, lsh_forest, quality_divergence, secret_entropy,
+                       shard_order, source_schedule, string_kernel, suffix_repeats, token_alignment, toxicity_ordinal,
+                       url_templates, whitening)
 from murai.llm.scratch import stored
 from murai.session import work_dir
 from murai.sources.tables import read_table
@@ -54,12 +54,13 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Write the token ids of all documents in training order and return the index of the records, read from the shards.
 
-    Ids are little-endian integers of four bytes; the vocabulary's ``<|endoftext|>`` ends a text.
+    Ids are little-endian integers of two bytes; the vocabulary's ``<|endoftext|>`` ends a text. Texts are encoded twice, to
+    count their tokens and to write them, which takes less than to store the ids in between. An empty table has no records.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    end = struct.pack("<i", bpe_stream.Vocabulary(path).special["<|endoftext|>"])
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    end = struct.pack("<H", byte_tokens.vocabulary(path).special["<|endoftext|>"])
     folder = work_dir(spark, "shards")
-    tokens = stored(bpe_stream.encode_bytes(read_table(spark, tables_dir, "documents"), path), "tokens")
+    tokens = byte_tokens.encode_bytes(read_table(spark, tables_dir, "documents"), path)
     shard_order.write_training_order(tokens, folder, end, key=20)
     records = shard_order.read_records(spark, folder, shard_order.SEQUENCE_TOKENS, len(end))
     return records.select("slot", "shard", "offset", (F.octet_length("record") / len(end)).cast("int").alias("n_tokens"),

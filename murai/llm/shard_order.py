@@ -102,20 +102,12 @@ def read_records(spark: SparkSession, folder: str, tokens: int, width: int,
                  shard_records: int = SHARD_RECORDS, first: int = 0) -> DataFrame:
     """Records from slot ``first`` on: slot, shard, offset of its first byte, and the record. Earlier shards stay unread."""
     size = tokens * width
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content")):
-                data = memoryview(content.as_buffer())
-                for at in range(0, len(data), 1024 * (size + 1)):
-                    starts = range(at, min(len(data), at + 1024 * (size + 1)), size + 1)
-                    slots = np.arange(len(starts)) + at // (size + 1) + shard * shard_records
-                    out = pa.RecordBatch.from_arrays(
-                        [pa.array(slots), pa.array(np.full(len(starts), shard)), pa.array(np.array(starts, np.int64)),
-                         pa.array([bytes(data[s:s + size]) for s in starts], pa.binary())],
-                        ["slot", "shard", "offset", "record"])
-                    yield out.filter(pa.array(slots >= first))
-
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(folder)
-    return (files.select("shard", "content").where(F.col("shard") >= first // shard_records)
-            .select(F.col("shard").cast("long"), "content").mapInArrow(cut, "slot long, shard long, offset long, record binary"))
+    if "shard" not in files.columns:  # no sequence was written
+        return spark.createDataFrame([], "slot long, shard long, offset long, record binary")
+    files = files.where(F.col("shard") >= first // shard_records).select(F.col("shard").cast("long"), "content")
+    places = files.select("*", F.explode(F.sequence(F.lit(0), F.expr(f"octet_length(content) div {size + 1} - 1").cast("int"))).alias("at"))
+    records = places.select((F.col("shard") * shard_records + F.col("at")).alias("slot"), "shard",
+                            (F.col("at").cast("long") * (size + 1)).alias("offset"),
+                            F.substring("content", F.col("at") * (size + 1) + 1, size).alias("record"))
+    return records.where(F.col("slot") >= first)

@@ -4,13 +4,12 @@ Byte offsets where a token of both ends cut a text into groups. To find them, ev
 the right that it overlaps, and all pointers jump to where their goals point until none moves: then each token points to
 the last token of its group, after as many jumps as the logarithm of the longest chain.
 
-No token of either vocabulary reaches from a visible character over a space, so texts are cut there, and a batch's distinct
-pieces are encoded and aligned once.
+No token of either vocabulary reaches from a visible character over a space, so texts are cut there (see ``byte_tokens``),
+and a batch's distinct pieces are encoded and aligned once.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -19,27 +18,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murai.llm.bpe_stream import byte_letters
+from murai.llm import byte_tokens
+from murai.llm.byte_tokens import bytes_of, cut, ranges, slices
 from murai.llm.scratch import stored
 
-#: How the byte-level vocabulary splits a text before it merges bytes.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text that are encoded together, or one text if it is longer.
 SLICE_BYTES = 1 << 20
 #: Pairs of ids, the most frequent ones, that every executor may hold; the others are joined.
 HELD_PAIRS = 1_000_000
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers from each start on, ``sizes`` of them, one after another."""
-    before = np.cumsum(sizes) - sizes
-    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
-
-
 def join_groups(a_end: np.ndarray, b_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The group of every token, from two rising lists of end offsets that close with the same one."""
     own = np.arange(len(b_end)) + len(a_end)
@@ -56,18 +47,11 @@ class Tokenizers:
     """A byte-level vocabulary (JSON) and a SentencePiece model, with the bytes behind each of their ids."""
 
     def __init__(self, byte_path: str, piece_path: str):
-        with open(byte_path, encoding="utf-8") as file:
-            spec = json.load(file)
-        special = {token["content"] for token in spec["added_tokens"]}
-        byte_of = {letter: i for i, letter in enumerate(byte_letters())}
-        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
-        self.a = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.a = byte_tokens.vocabulary(byte_path)
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_path)
-        self.a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-        self.a_sizes[list(ranks.values())] = list(map(len, ranks))
         pieces = [self._bytes(i) for i in range(self.b.get_piece_size())]
         self.b_sizes, self.b_bytes = np.array(list(map(len, pieces))), pa.array(pieces, pa.binary())
-        marks = [(f"{i},", f"{i}{end}") for sizes, end in ((self.a_sizes, "|"), (self.b_sizes, ";")) for i in range(len(sizes))]
+        marks = [(f"{i},", f"{i}{end}") for sizes, end in ((self.a.sizes, "|"), (self.b_sizes, ";")) for i in range(len(sizes))]
         self.marks = pa.array(list(chain.from_iterable(marks)), pa.string())
 
     def _bytes(self, i: int) -> bytes:
@@ -78,9 +62,10 @@ class Tokenizers:
     def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids by both vocabularies and their number for each piece: none where a piece's bytes don't come back."""
         texts = pieces.to_pylist()
-        a, b = list(map(self.a.encode_ordinary, texts)), self.b.encode([text[1:] for text in texts], num_threads=1)
-        a_count, b_count = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (a, b))
-        a_ids, b_ids = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a, b))
+        a_ids, a_count = self.a.encode(pieces)
+        b = self.b.encode([text[1:] for text in texts], num_threads=1)
+        b_count = np.fromiter(map(len, b), np.int64, len(b))
+        b_ids = np.fromiter(chain.from_iterable(b), np.int64)
         owner, size = np.repeat(np.arange(len(texts)), b_count), pc.binary_length(pieces).to_numpy()
         good = np.bincount(owner, self.b_sizes[b_ids], len(texts)) == size
         kept = np.repeat(good, size)
@@ -96,34 +81,6 @@ def tokenizers(byte_path: str, piece_path: str) -> Tokenizers:
     return Tokenizers(byte_path, piece_path)
 
 
-def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a column of strings, and where each begins and the last ends."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(data or b"", np.uint8)
-    return data[offsets[0]:offsets[-1]], offsets - offsets[0]
-
-
-def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Pieces of texts that begin with a space each, and the number of pieces in each text.
-
-    A piece begins at a space that follows a visible character. (After a few punctuation marks none begins, as their first
-    bytes are those of wide spaces.)
-    """
-    data, offsets = bytes_of(texts)
-    back = [np.concatenate([np.zeros(i, np.uint8), data[:-i]]) for i in (1, 2, 3)]
-    wide = (back[1] == 0xC2) & np.isin(back[0], (0x85, 0xA0)) | (back[2] == 0xE1) & (back[1] == 0x9A)
-    wide |= (back[2] == 0xE2) & np.isin(back[1], (0x80, 0x81)) | (back[2] == 0xE3) & (back[1] == 0x80)
-    begins = (data == 0x20) & (back[0] > 0x20) & ~wide
-    begins[offsets[1:] - 1] = False  # a lone space at the end stays with what it follows
-    begins[offsets[:-1]] = True
-    starts = np.flatnonzero(begins)
-    bounds = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
-    return (pa.LargeStringArray.from_buffers(len(starts), bounds, pa.py_buffer(data)),
-            np.diff(np.searchsorted(starts, offsets)))
-
-
 def align_slice(words: Tokenizers, doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     """Tokens, groups and links of a few texts; see ``align_tokens``."""
     filled = (pc.binary_length(texts).fill_null(0)).to_numpy() > 0
@@ -131,14 +88,14 @@ def align_slice(words: Tokenizers, doc_ids: pa.Array, texts: pa.Array) -> pa.Rec
     pieces, per_text = cut(pc.binary_join_element_wise(space, texts.cast(pa.large_string()).fill_null(""), nothing))
     coded = pieces.dictionary_encode()
     a, b, a_count, b_count = words.encode(coded.dictionary)
-    a_group, b_group = join_groups(np.cumsum(words.a_sizes[a]), np.cumsum(words.b_sizes[b])) if len(a) else (a, b)
+    a_group, b_group = join_groups(np.cumsum(words.a.sizes[a]), np.cumsum(words.b_sizes[b])) if len(a) else (a, b)
     a_in, b_in = np.bincount(a_group), np.bincount(b_group)
 
     # The groups as text: within a group the ids of one vocabulary come first, each followed by its mark.
     a_last, b_last = np.diff(a_group, append=-1) != 0, np.diff(b_group, append=-1) != 0
     marks = np.empty(len(a) + len(b), np.int64)
     marks[np.arange(len(a)) + (np.cumsum(b_in) - b_in)[a_group]] = 2 * a + a_last
-    marks[np.arange(len(b)) + np.cumsum(a_in)[b_group]] = 2 * (len(words.a_sizes) + b) + b_last
+    marks[np.arange(len(b)) + np.cumsum(a_in)[b_group]] = 2 * (len(words.a.sizes) + b) + b_last
     text, bounds = bytes_of(words.marks.take(pa.array(marks)))
     bounds = bounds[np.append(0, np.cumsum(a_count + b_count))]
 
@@ -160,9 +117,9 @@ def align_slice(words: Tokenizers, doc_ids: pa.Array, texts: pa.Array) -> pa.Rec
 
     width = len(words.b_sizes)
     at = ranges((np.cumsum(links) - links)[piece], links[piece])
-    key = (np.repeat(doc, links[piece]) * len(words.a_sizes) + linked_a[at]) * width + linked_b[at]
+    key = (np.repeat(doc, links[piece]) * len(words.a.sizes) + linked_a[at]) * width + linked_b[at]
     key, times = np.unique(key, return_counts=True)
-    owner, pair = np.divmod(key, width * len(words.a_sizes))
+    owner, pair = np.divmod(key, width * len(words.a.sizes))
     pairs = pa.StructArray.from_arrays([pa.array((pair // width).astype(np.int32)), pa.array((pair % width).astype(np.int32)),
                                         pa.array(times.astype(np.int32))], ["a", "b", "times"])
     offsets = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
@@ -183,14 +140,9 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = tokenizers(byte_path, piece_path)
         for batch in batches:
-            ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy().astype(np.int64))
-            first = 0
-            while first < batch.num_rows:
-                before = ends[first - 1] if first else 0
-                size = max(1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")) - first)
+            for first, size in slices(batch.column("text"), SLICE_BYTES):
                 part = batch.slice(first, size)
                 yield align_slice(words, part.column("doc_id"), part.column("text"))
-                first += size
 
     return docs.select("doc_id", "text").mapInArrow(
         aligned, f"doc_id {dict(docs.dtypes)['doc_id']}, n_a long, n_b long, n_groups long, n_links long, groups string, "

@@ -163,12 +163,21 @@ def test_shards_hold_every_sequence_once_and_can_be_resumed(spark, tmp_path):
 
 
 def test_shards_hold_the_ids_of_the_vocabulary(spark, tmp_path):
-    texts = ["The first text, naïve.", None, "", "and another one " * 20]
-    spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    words = bpe_stream.Encoder(bpe_stream.Vocabulary(path))
-    end = words.vocabulary.special["<|endoftext|>"].to_bytes(4, "little")
-    want = b"".join(b"".join(ids for ids, _ in words.text(t or "")) + end for t in texts)
-    want += end * (shard_order.SEQUENCE_TOKENS - len(want) // 4)
-    [record] = jobs.shard_documents(spark, str(tmp_path)).collect()
-    assert (record.n_tokens, record.checksum) == (shard_order.SEQUENCE_TOKENS, zlib.crc32(want))
+    tokenizers = pytest.importorskip("tokenizers")
+    texts = [" The first text,  naïve.\n", None, "", "and another one " * 20, "<|endoftext|> \xa0中文\u2003 x  ", *(t or "" for t in _texts())]
+    rows = [(i, t, i) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, tokens int").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    end = library.token_to_id("<|endoftext|>")
+    library.encode_special_tokens = True
+    ids = [i for text in texts for i in [*library.encode(text or "", add_special_tokens=False).ids, end]]
+    size = shard_order.SEQUENCE_TOKENS
+    ids += [end] * (-len(ids) % size)
+    want = {zlib.crc32(np.array(ids[at:at + size], "<u2").tobytes()) for at in range(0, len(ids), size)}
+    records = jobs.shard_documents(spark, str(tmp_path)).collect()
+    assert len(records) == len(want) > 1 and {r.checksum for r in records} == want and {r.n_tokens for r in records} == {size}
+
+
+def test_empty_tables_have_no_shards(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert jobs.shard_documents(spark, str(tmp_path)).collect() == []

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from murai.llm import jobs, token_alignment
+from murai.llm.bpe_stream import byte_letters
 
 BYTES, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -48,7 +49,7 @@ def test_alignment_matches_a_plain_walk(spark, tmp_path, monkeypatch, held):
     a_words = tokenizers.Tokenizer.from_file(os.path.join(folder, BYTES))
     a_words.encode_special_tokens = True
     b_words = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECES))
-    of_letter = {letter: i for i, letter in enumerate(token_alignment.byte_letters())}
+    of_letter = {letter: i for i, letter in enumerate(byte_letters())}
     a_bytes = lambda i: bytes(of_letter[c] for c in a_words.id_to_token(i))
     b_bytes = lambda i: bytes([i - 3]) if b_words.is_byte(i) else b_words.id_to_piece(i).replace("▁", " ").encode()
     rows = texts()
