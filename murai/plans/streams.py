@@ -25,7 +25,7 @@ from murai.sinks.warehouse import append_committed, read_committed, read_fact
 from murai.streaming import landing as ln
 from murai.streaming import topic as tp
 from murai.streaming.runner import run_stream
-from murai.streaming.scoring import score_batch
+from murai.streaming.scoring import DOCUMENTS, score_batch, scored_table
 
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,21 +49,20 @@ def score_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
                  available_now: bool = True, compact_every: int | None = 500):
     """Score the topic in micro-batches and return the sentiment collection (one document per id).
 
-    Documents are sent in requests of 100 by ``sender``, or left as requests in the job's outbox folder.
+    Documents are sent in requests of 100 by ``sender``, or left as requests in the job's outbox table.
     """
     base = root or work_dir(spark, "scoring")
     forest = load_forest(spark, trained_model(spark, tables_dir).path)
     lexicon = lexicon_sets(spark, tables_dir)
-    collection = f"{base}/sentiment"
+    scored = f"{base}/scored"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        score_batch(batch, batch_id, lexicon, forest, collection, f"{base}/quarantine", f"{base}/outbox", sender,
-                    compact_every=compact_every)
+        score_batch(batch, batch_id, lexicon, forest, scored, sender, compact_every=compact_every)
 
     query = run_stream(topic_stream(spark, tables_dir), handle, f"{base}/checkpoint", available_now)
     if not available_now:
         return query
-    return read_latest(spark, collection).select(*SENTIMENT_COLUMNS)
+    return read_latest(spark, scored_table(scored, DOCUMENTS)).select(*SENTIMENT_COLUMNS)
 
 
 def land_raw(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -8,12 +8,20 @@ attempt and commits it, so the earlier partial output is never seen and
 never has to be removed. Each commit keeps the schema of what was written, so
 a table without any row can be read too. Folders starting with ``_`` are ignored by Parquet
 readers, so the log can sit inside the table folder.
+
+Tables written by one job (``<root>/table=<name>``) share the log of their
+root, so one commit covers them all.
+
+The log stays short to read: after every ``FOLD_AFTER`` commits its entries
+are folded into one file of a new folder, where the next commits go. Readers
+open the newest folder only.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +33,25 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType()), T.StructField("schema", T.StringType()),
 ])
 
+#: Commits after which the log is folded.
+FOLD_AFTER = 100
+_FOLDED = re.compile(r"_folded_(\d+)")
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies directly in a folder; none if there is no such folder."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(context._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in store.listStatus(path)] if store.exists(path) else []
+
+
+def ensure_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder unless it is there, so that a table without rows can be read."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(context._jsc.hadoopConfiguration()).mkdirs(path)
+
 
 def new_attempt() -> str:
     return uuid.uuid4().hex[:16]
@@ -37,26 +64,58 @@ def attempt_value(key, attempt: str, width: int = 12) -> Column:
 
 
 class CommitLog:
-    """The append-only record of committed attempts of one table."""
+    """The append-only record of committed attempts of one table.
+
+    ``folds`` is off where a stream follows the log's files.
+    """
 
-    def __init__(self, spark: SparkSession, table_path: str):
-        self.spark = spark
-        self.path = f"{table_path.rstrip('/')}/_commits"
+    def __init__(self, spark: SparkSession, table_path: str, folds: bool = True):
+        self.spark, self.folds = spark, folds
+        self.table = table_path.rstrip("/")
+        self.path = f"{re.sub('/table=[^/]*$', '', self.table)}/_commits"
 
     def commit(self, keys: list[int], attempt: str, width: int = 12, schema: T.StructType | None = None) -> None:
         now = dt.datetime.now(dt.timezone.utc)
         written = schema.json() if schema else None
-        rows = [(int(k), f"{int(k):0{width}d}.{attempt}", now, written) for k in keys]
-        if rows:
-            self.spark.createDataFrame(rows, COMMIT_SCHEMA).write.mode("append").parquet(self.path)
+        self._write([(int(k), f"{int(k):0{width}d}.{attempt}", now, written) for k in keys])
+
+    def _newest(self) -> tuple[int, str, list[str]]:
+        """The number, path and files of the newest folder whose folded entries are complete."""
+        names = file_names(self.spark, self.path)
+        for number in sorted((int(m[1]) for m in map(_FOLDED.fullmatch, names) if m), reverse=True):
+            folder = f"{self.path}/_folded_{number}"
+            inside = file_names(self.spark, folder)
+            if "_SUCCESS" in inside:
+                return number, folder, inside
+        return 0, self.path, names
+
+    def _write(self, rows: list[tuple]) -> None:
+        """Append entries to the newest folder, and again if another writer has folded it meanwhile."""
+        number = -1
+        while rows and number != (newest := self._newest())[0]:
+            number, folder, files = newest
+            self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        if rows and self.folds and sum(name.endswith(".parquet") for name in files) >= FOLD_AFTER:
+            self.fold()
+
+    def fold(self) -> None:
+        """Write the last attempt of every key into a new folder. Entries that arrive in the old one meanwhile are added."""
+        number, folder, _ = self._newest()
+        entries = self.spark.read.schema(COMMIT_SCHEMA).parquet(folder)
+        last = F.max_by(F.struct("attempt", "committed_at", "schema"), F.struct("committed_at", "attempt")).alias("last")
+        target = f"{self.path}/_folded_{number + 1}"
+        entries.groupBy("key").agg(last).select("key", "last.*").coalesce(1).write.mode("append").parquet(target)
+        late = self.spark.read.schema(COMMIT_SCHEMA).parquet(folder).join(
+            self.spark.read.schema(COMMIT_SCHEMA).parquet(target).groupBy("key").agg(F.max("committed_at").alias("known")), "key", "left")
+        late = late.where("known IS NULL OR committed_at > known").select(*COMMIT_SCHEMA.names)
+        if not late.isEmpty():
+            late.write.mode("append").parquet(target)
 
     def _entries(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
+        _, folder, files = self._newest()
+        if not any(name.endswith(".parquet") for name in files):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(folder)
 
     def has(self, key: int) -> bool:
         """True when a write of this key has been committed."""
@@ -68,7 +127,7 @@ class CommitLog:
         reader = self.spark.read
         if last:
             reader = reader.schema(T.StructType.fromJson(json.loads(last)))
-        return reader.parquet(self.path.removesuffix("/_commits"))
+        return reader.parquet(self.table)
 
     def current(self) -> DataFrame:
         """(key, attempt): the last committed attempt of every key."""

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import types as T
 
 from murai.sinks.warehouse import append_committed
 
@@ -54,3 +56,42 @@ def send_documents(docs: DataFrame, doc_json: Column, outbox: str, batch_id: int
     shared storage.
     """
     append_committed(json_requests(docs, doc_json, batch_size, sender), outbox, batch_id, partition_col="write_id")
+
+
+def add_requests(rows: DataFrame, doc: str, batch_size: int = 100, sender: Callable[[str], None] | None = None) -> DataFrame:
+    """``rows`` and, as rows of their own, the requests made of the JSON documents in their column ``doc`` (NULL: none).
+
+    The result has the columns of ``rows`` without ``doc``, and those of a
+    request; a row fills one or the other. Sending works as in ``json_requests``.
+    """
+    kept = T.StructType([f for f in rows.schema.fields if f.name != doc])
+    schema = T.StructType([*kept.fields, *T.StructType.fromDDL(REQUEST_SCHEMA).fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, sent, waiting, names = TaskContext.get().partitionId() << REQUEST_BITS, 0, [], schema.names
+        request_types = [pa.int64(), pa.int32(), pa.string()]
+        types = {}
+
+        def requests(docs: list[str]) -> pa.RecordBatch:
+            nonlocal sent
+            made = list(_arrays(iter(docs), batch_size))
+            for _, body in made:
+                if sender is not None:
+                    sender(body)
+            values = [[first + sent + i for i in range(len(made))], *map(list, zip(*made))]
+            sent += len(made)
+            return pa.RecordBatch.from_arrays([*(pa.nulls(len(made), types[n]) for n in kept.names),
+                                               *(pa.array(v, t) for v, t in zip(values, request_types))], names)
+
+        for batch in batches:
+            types = {f.name: f.type for f in batch.schema}
+            waiting += batch.column(doc).drop_null().to_pylist()
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept.names),
+                                              *(pa.nulls(batch.num_rows, t) for t in request_types)], names)
+            if full := len(waiting) // batch_size * batch_size:
+                yield requests(waiting[:full])
+                del waiting[:full]
+        if waiting:
+            yield requests(waiting)
+
+    return rows.mapInArrow(run, schema)

@@ -58,7 +58,7 @@ def write_records(df: DataFrame, folder: str, publish_id: int) -> None:
     Each writing task is a topic partition, and the offsets go on from one
     publish id to the next.
     """
-    log = CommitLog(df.sparkSession, folder)
+    log = CommitLog(df.sparkSession, folder, folds=False)  # read_publish_stream follows its files
     if log.has(publish_id):
         return
     extra = [c for c in df.columns if c != "value"]

@@ -61,3 +61,15 @@ def test_compaction_keeps_the_latest_and_later_batches(spark, tmp_path):
     assert got == [("1", "a2"), ("2", "b2"), ("3", "c")]
     append_versions(spark.createDataFrame([("2", "b2")], "id string, text string"), path, 4)
     assert rows_of(read_latest(spark, path).select("id", "text")) == got
+
+
+def test_readers_open_the_folded_log_and_later_commits_only(spark, tmp_path, monkeypatch):
+    from murai.sinks import commits
+    monkeypatch.setattr(commits, "FOLD_AFTER", 8)
+    log = commits.CommitLog(spark, str(tmp_path / "t"))
+    for key in range(30):
+        log.commit([key % 20], f"a{key:02d}")
+    assert len(log._entries().inputFiles()) <= 10
+    got = {r["key"]: r["attempt"] for r in log.current().collect()}
+    assert got == {k: f"{k:012d}.a{k + 20 if k < 10 else k:02d}" for k in range(20)}
+    assert log.has(3) and not log.has(20)

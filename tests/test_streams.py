@@ -1,4 +1,5 @@
 import json
+import time
 import uuid
 
 import pytest
@@ -37,7 +38,7 @@ def test_score_stream_matches_batch_scoring(spark, tables_dir, tmp_path):
     assert set(r.id for r in docs.collect()) == set(r.id for r in batch.collect())
     assert all(by_text[r.text] == r.sentiment for r in docs.collect())
     from murai.sinks.warehouse import read_committed
-    quarantined = read_committed(spark, f"{root}/quarantine", "write_id")
+    quarantined = read_committed(spark, f"{root}/scored/table=quarantine", "write_id")
     assert quarantined.filter("reason IS NULL").count() == 0
     assert quarantined.count() > 0
 
@@ -78,7 +79,7 @@ def test_score_stream_sends_json_batches(spark, tables_dir, tmp_path):
 
     docs = st.score_stream(spark, tables_dir, str(tmp_path / "s2"), sender=receive)
     bodies = [json.loads(p.read_text()) for p in drop.glob("*.json")]
-    kept = read_committed(spark, str(tmp_path / "s2" / "outbox"), "write_id")
+    kept = read_committed(spark, str(tmp_path / "s2" / "scored" / "table=outbox"), "write_id")
     assert sorted(r.body for r in kept.collect()) == sorted(p.read_text() for p in drop.glob("*.json"))
     assert all(1 <= len(b) <= 100 for b in bodies)
     sent = [d for b in bodies for d in b]
@@ -106,13 +107,13 @@ def test_score_stream_runs_on_a_two_second_trigger(spark, tables_dir, tmp_path):
     finally:
         query.stop()
     batch_docs = st.score_stream(spark, tables_dir, str(tmp_path / "batch"))
-    assert rows_of(read_latest(spark, f"{root}/sentiment").select(*batch_docs.columns)) == rows_of(batch_docs)
+    assert rows_of(read_latest(spark, f"{root}/scored/table=sentiment").select(*batch_docs.columns)) == rows_of(batch_docs)
 
 
 def test_score_stream_with_compaction_reads_the_same(spark, tables_dir, tmp_path):
     plain = st.score_stream(spark, tables_dir, str(tmp_path / "a"), compact_every=None)
     folded = st.score_stream(spark, tables_dir, str(tmp_path / "b"), compact_every=1)
-    assert (tmp_path / "b" / "sentiment" / "_snapshots").exists()
+    assert (tmp_path / "b" / "scored" / "table=sentiment" / "_snapshots").exists()
     assert rows_of(folded) == rows_of(plain)
 
 
@@ -135,8 +136,8 @@ def test_a_batch_of_rejected_records_leaves_readable_tables(spark, tables_dir, t
     # made-up topic records without any usable post
     rows = [(0, i, None, None, v) for i, v in enumerate([None, b"no braces", b'{"id": 1}', b'{"id": 2, "text": 5}'])]
     forest = load_forest(spark, tr.trained_model(spark, tables_dir).path)
-    docs, rejects, outbox = (str(tmp_path / n) for n in ("docs", "rejects", "outbox"))
-    score_batch(spark.createDataFrame(rows, TOPIC_SCHEMA), 0, lexicon_sets(spark, tables_dir), forest, docs, rejects, outbox)
+    docs, rejects, outbox = (str(tmp_path / f"table={n}") for n in ("sentiment", "quarantine", "outbox"))
+    score_batch(spark.createDataFrame(rows, TOPIC_SCHEMA), 0, lexicon_sets(spark, tables_dir), forest, str(tmp_path))
     assert read_latest(spark, docs).count() == 0
     assert read_committed(spark, outbox, "write_id").count() == 0
     reasons = {r.record_offset: r.reason for r in read_committed(spark, rejects, "write_id").collect()}
@@ -154,3 +155,21 @@ def test_feed_reaches_the_fact_table_once(spark, odd_dir, tmp_path):
     assert fact == rows_of(flatten_posts(spaced))
     assert rows_of(st.feed_to_warehouse(spark, odd_dir, root)) == fact
     assert st.feed_to_warehouse(spark, odd_dir, root, publish_id=2).count() == 2 * len(fact)
+
+
+def test_a_warm_micro_batch_is_one_write_and_one_commit(spark, tables_dir, tmp_path):
+    from murai.operators.forest import load_forest
+    from murai.plans.inputs import lexicon_sets
+    from murai.sinks.collection import read_latest
+    from murai.streaming.scoring import score_batch
+    records = read_table(spark, tables_dir, "topic_records").limit(120).persist()
+    forest, lexicon = load_forest(spark, tr.trained_model(spark, tables_dir).path), lexicon_sets(spark, tables_dir)
+    seconds = []
+    for batch_id in range(6):
+        started = time.perf_counter()
+        score_batch(records, batch_id, lexicon, forest, str(tmp_path))
+        seconds.append(time.perf_counter() - started)
+    print("seconds per micro-batch:", [round(s, 2) for s in seconds])
+    assert len(list(tmp_path.glob("_commits/*.parquet"))) == 6
+    docs = read_latest(spark, str(tmp_path / "table=sentiment"))
+    assert docs.count() > 90 and {r["_version_"] for r in docs.collect()} == {5}
