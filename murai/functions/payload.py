@@ -39,13 +39,20 @@ def scrub_newlines(col, replacement: str = " ") -> Column:
     return F.regexp_replace(_col(col), r"(?<!\\)((?:\\\\)*)\\[nr]", "$1" + _java_replacement(replacement))
 
 
+_STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "bad", "allowSingleQuotes": "false",
+                "allowNonNumericNumbers": "false"}
+
+
 def is_one_json_value(col) -> Column:
-    """True when the text is one JSON value and nothing else; parsers alone stop after the first value."""
+    """True when the text is one valid JSON value and nothing else. Keys may repeat, and numbers have any size."""
     as_item = F.json_array_length(F.concat(F.lit("["), _col(col), F.lit("]")))
-    as_field = F.json_array_length(F.concat(F.lit('[{"v":'), _col(col), F.lit("}]")))
-    return F.coalesce((as_item == 1) & (as_field == 1), F.lit(False))
+    field = F.concat(F.lit('{"v":'), _col(col), F.lit("}"))
+    # The lengths tell whether the text ends with its first value; the parser tells whether that value is valid.
+    alone = (as_item == 1) & (F.json_array_length(F.concat(F.lit("["), field, F.lit("]"))) == 1)
+    return F.coalesce(alone & F.from_json(field, "v string, bad string", _STRICT_JSON)["bad"].isNull(), F.lit(False))
 
 
 def normalize_json(col) -> Column:
-    """The JSON value written again compactly on one line; NULL for invalid text."""
-    return F.when(is_one_json_value(col), F.to_json(F.try_parse_json(_col(col))))
+    """The JSON value on one line without white space between its parts, which stay as written; NULL for invalid text."""
+    compact = F.regexp_replace(_col(col), r'''("(?:[^"\\]++|\\.)*+")|[ \t\r\n]++''', "$1")
+    return F.when(is_one_json_value(col), compact)

@@ -134,7 +134,8 @@ def tree_votes(df: DataFrame, forest: Forest, out: str = "_tree_votes") -> DataF
     model = (forest.model.copy().setFeaturesCol("_fv").setLeafCol("_leaves")
              .setPredictionCol("").setRawPredictionCol("").setProbabilityCol(""))
     leaves = model.transform(vec)
-    table = F.array(*[F.array(*[F.lit(c) for c in leaf]) for leaf in forest.leaf_classes()])
+    # One piece of SQL, as a call for each leaf would take longer than scoring a small batch.
+    table = F.expr(f"array({', '.join(f'array({str(list(leaf))[1:-1]})' for leaf in forest.leaf_classes())})")
     classes = F.transform(vector_to_array(F.col("_leaves")),
                           lambda leaf, t: F.element_at(F.element_at(table, t + 1), leaf.cast("int") + 1))
     return leaves.withColumn(out, classes).drop("_fv", "_leaves")

@@ -53,6 +53,23 @@ def test_only_a_single_json_value_counts(spark, line, good):
     assert (df.select(normalize_json("line")).first()[0] is not None) == good
 
 
+# Lines made up for this test: valid ones with their compact form, then invalid ones.
+@pytest.mark.parametrize("line, compact", [
+    ('{"text":"a","id":1,"text":"b"}', '{"text":"a","id":1,"text":"b"}'), ('[1 , {"a" : [ ]}]', '[1,{"a":[]}]'),
+    ('{"n":12345678901234567890123456789012345678901234}', '{"n":12345678901234567890123456789012345678901234}'),
+    (' {"n": 1e400,\t"m":-0.10 }', '{"n":1e400,"m":-0.10}'), ('{"s":"\\ud800 x"}', '{"s":"\\ud800 x"}'), ('" a \\" b "', '" a \\" b "'),
+    ("null", "null"), ("{'a':1}", None), ('{"a":NaN}', None), ('{"a":01}', None), ('{"a":"\t"}', None), ('{"a":1,}', None),
+    ("", None), (None, None), ('{"a":"x}', None), ('{"a" 1}', None), ("{} {}", None)])
+def test_valid_json_keeps_its_values(spark, line, compact):
+    assert spark.createDataFrame([(line,)], "line string").select(normalize_json("line")).first()[0] == compact
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    df = spark.createDataFrame([('{"text":"a","id":1,"text":"b","big":1e999,"user":{"name":"x","name":"y"}}',)], "line string")
+    posts, rejects = parse_posts(df)
+    assert [(r.id, r.text, r.user.name) for r in posts.collect()] == [(1, "b", "y")] and rejects.count() == 0
+
+
 def test_invalid_bytes_go_and_real_characters_stay(spark):
     # Deliberately corrupted byte strings, made up for this test.
     values = [b"a\xef\xbf\xbd\xff", b"\xc3\xa9\xc3(", b"\xed\xa0\x80x", "中😀".encode() + b"\xf0\x9f", b"", None]
