@@ -84,18 +84,22 @@ def analyze_query(spark: SparkSession, field: str, query: str) -> list[str]:
 
 
 def search_terms(spark: SparkSession, docs: DataFrame, terms: DataFrame, field: str, query: str,
-                 mode: str = "all") -> DataFrame:
-    """Documents whose ``field`` holds all (or any) of the query's terms: (id, value)."""
+                 mode: str = "all", key: list[str] | None = None) -> DataFrame:
+    """Documents whose ``field`` holds all (or any) of the query's terms: (id, value).
+
+    ``key`` holds the columns that tie terms to a document, its id alone by default.
+    """
+    key = key or ["id"]
     wanted = analyze_query(spark, field, query)
     if not wanted:
         return docs.select("id", F.col(field).alias("value")).filter(F.lit(False))
     hits = (terms.filter((F.col("field") == field) & F.col("term").isin(*wanted))
-            .groupBy("id").agg(F.countDistinct("term").alias("n")))
+            .groupBy(*key).agg(F.countDistinct("term").alias("n")))
     if mode == "all":
         hits = hits.filter(F.col("n") == len(wanted))
     elif mode != "any":
         raise ValueError("mode is 'all' or 'any'")
-    return docs.join(hits.select("id"), "id", "left_semi").select("id", F.col(field).alias("value"))
+    return docs.join(hits.select(*key), key, "left_semi").select("id", F.col(field).alias("value"))
 
 
 def search_fields(docs: DataFrame, condition: Column, order: list[Column], limit: int) -> DataFrame:

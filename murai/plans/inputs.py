@@ -24,7 +24,7 @@ _LEXICONS: dict[tuple[str, ...], LexiconSets] = {}
 
 def lexicon_sets(spark: SparkSession, tables_dir: str) -> LexiconSets:
     """The folder's word lists as lookup sets, built again only when the lists change."""
-    key = (spark.sparkContext.applicationId, tables_dir, table_state(table(spark, tables_dir, "lexicon_lines")))
+    key = (spark.sparkContext.applicationId, tables_dir, table_state(spark, tables_dir, "lexicon_lines"))
     if key not in _LEXICONS:
         _LEXICONS[key] = LexiconSets.from_table(lexicon_table(spark, tables_dir))
     return _LEXICONS[key]

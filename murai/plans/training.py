@@ -65,7 +65,7 @@ _TRAINED: dict[tuple[str, ...], TrainedModel] = {}
 
 
 def _corpus_key(spark: SparkSession, tables_dir: str) -> tuple[str, ...]:
-    inputs = (table_state(table(spark, tables_dir, name)) for name in ("labeled_corpus", "lexicon_lines"))
+    inputs = (table_state(spark, tables_dir, name) for name in ("labeled_corpus", "lexicon_lines"))
     return spark.sparkContext.applicationId, tables_dir, *inputs
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -11,7 +10,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def table_state(df: DataFrame) -> str:
+def table_files(spark: SparkSession, tables_dir: str, name: str) -> dict[str, tuple]:
+    """The files of a table by path, each with its size and time. They are listed, not read."""
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+              .load(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+    return {r.path: (r.length, r.modificationTime) for r in listed.select("path", "length", "modificationTime").collect()}
+
+
+def table_state(spark: SparkSession, tables_dir: str, name: str) -> str:
     """A value that changes when the files behind a table do: their names, sizes and times."""
-    files = df.select(F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file"))
-    return str(files.distinct().agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0])
+    return str(hash(frozenset(table_files(spark, tables_dir, name).items())))

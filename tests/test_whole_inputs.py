@@ -22,9 +22,16 @@ def test_search_finds_posts_that_arrived_since_the_last_index(spark, tables_dir,
     early, late = posts.randomSplit([0.5, 0.5], seed=1)
     early.write.parquet(f"{tmp_path}/post_feed.parquet")
     before = search.index_posts(spark, str(tmp_path)).count()
+    first = search.posts_index(spark, str(tmp_path))
     late.write.mode("append").parquet(f"{tmp_path}/post_feed.parquet")
     after = search.index_posts(spark, str(tmp_path))
     assert before < after.count() == search.index_posts(spark, tables_dir).count()
+    index = search.posts_index(spark, str(tmp_path))
+    assert (index.root, index.batches) == (first.root, (*first.batches, 2))  # added to, not built anew
+    found, whole = (search.search_terms(spark, d) for d in (str(tmp_path), tables_dir))
+    assert {r.id for r in found.collect()} == {r.id for r in whole.collect()} != set()
+    plan = found._jdf.queryExecution().toString()
+    assert "post_feed" not in plan and "EqualTo(field,text), In(term, [jem,kl])" in plan
 
 
 def test_a_restarted_load_also_takes_new_files(spark, tmp_path):
