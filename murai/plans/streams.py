@@ -22,6 +22,7 @@ from murai.schemas import POST_SCHEMA, SENTIMENT_COLUMNS
 from murai.session import work_dir
 from murai.sinks.collection import read_latest
 from murai.sinks.warehouse import append_committed, read_committed, read_fact
+from murai.sources.landing import read_landing_files
 from murai.streaming import landing as ln
 from murai.streaming import topic as tp
 from murai.streaming.runner import run_stream
@@ -73,7 +74,7 @@ def land_raw(spark: SparkSession, tables_dir: str, root: str | None = None) -> D
         ln.land_batch(batch, batch_id, f"{base}/files")
 
     run_stream(topic_stream(spark, tables_dir), handle, f"{base}/checkpoint")
-    return ln.read_landed(spark, f"{base}/files").select("file_name", "line_no", "line")
+    return read_landing_files(spark, f"{base}/files").select("file_name", "line_no", "line")
 
 
 def publish_posts(spark: SparkSession, tables_dir: str, root: str | None = None, publish_id: int = 1) -> DataFrame:
@@ -114,5 +115,5 @@ def feed_to_warehouse(spark: SparkSession, tables_dir: str, root: str | None = N
     land = tp.with_published_records(topic, lambda batch, batch_id: ln.land_batch(batch, batch_id, files))
     run_stream(tp.read_publish_stream(spark, topic), land, f"{base}/landing/checkpoint")
     paths = LoadPaths(base)
-    run_load(spark, ln.read_landed(spark, files), paths)
+    run_load(spark, read_landing_files(spark, files), paths)
     return read_fact(spark, paths.fact)

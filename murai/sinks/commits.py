@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from murai.storage import file_names
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("key", T.LongType()), T.StructField("attempt", T.StringType()),
     T.StructField("committed_at", T.TimestampType()), T.StructField("schema", T.StringType()),
@@ -38,21 +40,6 @@ FOLD_AFTER = 100
 _FOLDED = re.compile(r"_folded_(\d+)")
 
 
-def file_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of what lies directly in a folder; none if there is no such folder."""
-    context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(folder)
-    store = path.getFileSystem(context._jsc.hadoopConfiguration())
-    return [status.getPath().getName() for status in store.listStatus(path)] if store.exists(path) else []
-
-
-def ensure_folder(spark: SparkSession, folder: str) -> None:
-    """Make a folder unless it is there, so that a table without rows can be read."""
-    context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(context._jsc.hadoopConfiguration()).mkdirs(path)
-
-
 def new_attempt() -> str:
     return uuid.uuid4().hex[:16]
 
@@ -121,6 +108,11 @@ class CommitLog:
         """True when a write of this key has been committed."""
         return not self._entries().filter(F.col("key") == int(key)).isEmpty()
 
+    def attempt(self, key: int) -> str | None:
+        """The last committed attempt of a key."""
+        last = self.current().filter(F.col("key") == int(key)).first()
+        return last["attempt"] if last else None
+
     def stored(self) -> DataFrame:
         """Everything in the table's folder, with the schema of the last commit."""
         last = self._entries().agg(F.max_by("schema", "committed_at")).first()[0]

@@ -4,8 +4,10 @@ Each micro-batch cuts its lines into files by 300-second windows of the
 record time and by runs of at most 10,000 lines within each task, so no
 file spans 300 seconds or holds more than 10,000 lines, and numbering
 lines only ever orders one file. Files are named
-``FlumeData.<window ms><batch><task><run>``; a file being written stays
-under the writer's temporary folder until its batch commits.
+``FlumeData.<window ms><batch><task><run>``; while a file is being written it
+is called ``….tmp`` and lies in the hidden folder ``_open``. It gets its name
+when its batch has committed, so readers of the folder, also other programs,
+see whole files only.
 """
 
 from __future__ import annotations
@@ -14,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murai.functions.payload import decode_payload, extract_json
-from murai.sinks.commits import CommitLog, attempt_value, new_attempt
-from murai.sources.landing import file_lines
+from murai.sinks.commits import CommitLog, new_attempt
+from murai.storage import file_names, move_file
 
 ROLL_LINES = 10_000
 ROLL_SECONDS = 300
 ROW_BITS = 33
-LANDED_SCHEMA = "value string, write_id string, file_name string"
+#: What the name of a file that is still being written ends in.
+OPEN = ".tmp"
 
 
 def landing_lines(records: DataFrame) -> DataFrame:
@@ -45,23 +48,26 @@ def roll_files(lines: DataFrame, batch_id: int, roll_lines: int = ROLL_LINES,
 
 
 def land_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
-    """Write one micro-batch of records as landing files, then commit them.
+    """Write one micro-batch of records as landing files, commit them, then give them their names.
 
-    A batch that is replayed after its commit writes nothing: a load may
-    already have taken its files.
+    A batch that is replayed after its commit writes nothing and only names
+    the files that a stop left open: a load may already have taken the others.
     """
-    log = CommitLog(batch.sparkSession, folder)
-    if log.has(batch_id):
-        return
-    attempt = new_attempt()
-    files = roll_files(landing_lines(batch), batch_id).withColumn("write_id", attempt_value(batch_id, attempt))
-    (files.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("write_id", "file_name", "line")
-     .write.mode("append").partitionBy("write_id", "file_name").text(folder))
-    log.commit([batch_id], attempt)
+    spark, log = batch.sparkSession, CommitLog(batch.sparkSession, folder)
+    written = log.attempt(batch_id)
+    if written is None:
+        attempt = new_attempt()
+        files = roll_files(landing_lines(batch), batch_id).withColumn("open_name", F.concat("file_name", F.lit(OPEN)))
+        (files.repartition("open_name").sortWithinPartitions("open_name", "line_no").select("open_name", "line")
+         .write.partitionBy("open_name").text(f"{folder}/_open/{int(batch_id):012d}.{attempt}"))
+        log.commit([batch_id], attempt)
+        written = f"{int(batch_id):012d}.{attempt}"
+    name_files(spark, folder, f"{folder}/_open/{written}")
 
 
-def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """Committed landing files written by ``land_batch``: (file_name, line_no, landed_at, line)."""
-    files = (spark.read.schema(LANDED_SCHEMA).text(folder, wholetext=True)
-             .select("value", "file_name", "write_id", F.col("_metadata.file_modification_time").alias("landed_at")))
-    return file_lines(CommitLog(spark, folder).visible(files, "write_id"))
+def name_files(spark: SparkSession, folder: str, opened: str) -> None:
+    """Move the finished files of one write into the landing folder."""
+    for part in file_names(spark, opened):
+        name = part.removeprefix("open_name=").removesuffix(OPEN)
+        for file in file_names(spark, f"{opened}/{part}") if name != part else []:
+            move_file(spark, f"{opened}/{part}/{file}", f"{folder}/{name}")

@@ -26,8 +26,9 @@ from murai.operators.lexicon_sets import LexiconSets
 from murai.schemas import SENTIMENT_COLUMNS, STREAM_POST_SCHEMA
 from murai.sources.posts import parse_object
 from murai.sinks.collection import BATCH, VERSION, compact
-from murai.sinks.commits import CommitLog, attempt_value, ensure_folder, new_attempt
+from murai.sinks.commits import CommitLog, attempt_value, new_attempt
 from murai.sinks.json_batches import add_requests
+from murai.storage import ensure_folder
 
 DOCUMENTS, REJECTS, REQUESTS = "sentiment", "quarantine", "outbox"
 

@@ -53,6 +53,25 @@ def test_land_raw_rolls_files(spark, odd_dir, tmp_path):
     assert again.count() == landed.count()
 
 
+def test_landed_files_are_loaded_by_the_file_stream_once(spark, odd_dir, tmp_path, monkeypatch):
+    from murai.plans.load import stream_load
+    from murai.sinks.warehouse import read_archive
+    from murai.streaming import landing
+    root = str(tmp_path / "l")
+    with monkeypatch.context() as stopped:  # a stop between the commit and the naming of the files
+        stopped.setattr(landing, "name_files", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            st.land_raw(spark, odd_dir, root)
+    assert not list((tmp_path / "l" / "files").glob("FlumeData.*"))
+    landed = st.land_raw(spark, odd_dir, root)
+    files = list((tmp_path / "l" / "files").glob("FlumeData.*"))
+    assert files and all(f.is_file() and f.suffix[1:].isdigit() for f in files)
+    for _ in range(2):
+        stream_load(spark, f"{root}/files", str(tmp_path / "load"))
+        archived = read_archive(spark, str(tmp_path / "load" / "archive"))
+        assert rows_of(archived.select("file_name", "line_no", "line")) == rows_of(landed)
+
+
 def test_publish_and_collect(spark, tables_dir, tmp_path):
     pub = st.publish_posts(spark, tables_dir, str(tmp_path / "p"))
     lines = read_table(spark, tables_dir, "feed_lines").filter("line <> ''")
