@@ -124,14 +124,23 @@ def exact_split(df: DataFrame, train_pct: float = 80, seed: int = 1234, names=("
 
 
 def disjoint_samples(df: DataFrame, sizes=(10_000, 2_500), seed: int = 42, names=("a", "b")) -> DataFrame:
-    """Disjoint uniform samples without replacement of the given sizes (capped by what is left)."""
-    keyed = _materialize(with_random_keys(df, seed))
+    """Disjoint uniform samples without replacement of the given sizes (capped by what is left).
+
+    Rows are drawn by two hashes of their content; only the rows that were
+    drawn are then looked up, so the others are neither shuffled nor stored.
+    """
+    content = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+    hashes = {"_h1": F.xxhash64(*content), "_h2": F.xxhash64(F.lit(7919), *content)}
+    keyed = _materialize(with_random_keys(df.select(*[h.alias(n) for n, h in hashes.items()]), seed))
     cuts = kth_keys(keyed, [sum(sizes[: i + 1]) for i in range(len(sizes))])
     sample = None
     for cut, name in zip(cuts, names):
         cond = _at_most(cut)
         sample = F.when(cond, F.lit(name)) if sample is None else sample.when(cond, F.lit(name))
-    return keyed.withColumn("sample", sample).filter(F.col("sample").isNotNull()).drop(KEY1, KEY2)
+    drawn = keyed.withColumn("sample", sample).filter(F.col("sample").isNotNull()).select(*hashes, COPY, "sample")
+    rows = (df.withColumns(hashes).join(drawn.select(*hashes).distinct(), list(hashes), "left_semi")
+            .groupBy(*hashes).agg(F.first(F.struct(*df.columns)).alias("_row")))
+    return drawn.join(rows, list(hashes)).select("_row.*", COPY, "sample")
 
 
 def combine_corpora(*samples: DataFrame) -> DataFrame:

@@ -23,8 +23,9 @@ import datetime as dt
 import json
 import re
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +51,29 @@ def attempt_value(key, attempt: str, width: int = 12) -> Column:
     return F.concat(F.lpad(k.cast("string"), width, "0"), F.lit("." + attempt))
 
 
+class Together:
+    """Writes of one job that are counted and become visible after a check of their counts."""
+
+    def __init__(self):
+        self._seen: dict[str, Observation] = {}
+        self._commits: list[Callable[[], None]] = []
+
+    def counted(self, name: str, out: DataFrame) -> DataFrame:
+        """Count the rows of ``out`` as they are written, after its last shuffle, so that repeated tasks count once."""
+        self._seen[name] = Observation(name)
+        return out.observe(self._seen[name], F.count(F.lit(1)).alias("rows"))
+
+    def rows(self, name: str) -> int:
+        return self._seen[name].get["rows"]
+
+    def later(self, commit: Callable[[], None]) -> None:
+        self._commits.append(commit)
+
+    def commit(self) -> None:
+        for commit in self._commits:
+            commit()
+
+
 class CommitLog:
     """The append-only record of committed attempts of one table.
 

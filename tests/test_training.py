@@ -86,6 +86,18 @@ def test_copies_are_drawn_independently(spark):
     assert {r["sample"]: r["count"] for r in samples} == {"a": 1000, "b": 500}
 
 
+def test_disjoint_samples_draw_rows_and_their_copies_at_most_once(spark):
+    from collections import Counter
+    rows = [(None, "a"), ("a", None), ("a", "a"), *[("x", f"t{i % 50}") for i in range(400)], *[("y", "same")] * 300]
+    df = spark.createDataFrame(rows, "id string, text string")
+    drawn = sa.disjoint_samples(df.repartition(3), (300, 250), 5).collect()
+    assert Counter(r["sample"] for r in drawn) == {"a": 300, "b": 250}
+    assert not Counter((r.id, r.text) for r in drawn) - Counter(rows)
+    assert 100 < sum(r.id == "y" for r in drawn) < 300
+    every = sa.disjoint_samples(df, (300, 10_000), 5)
+    assert Counter((r.id, r.text) for r in every.collect()) == Counter(rows)
+
+
 def test_disjoint_samples_cap_at_input(spark, tables_dir):
     s = tr.disjoint_samples(spark, tables_dir)
     n = read_table(spark, tables_dir, "labeled_corpus").count()
