@@ -12,8 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every node in ``links`` (a, b: long).
 
     In each round every node points to the smallest of its neighbours and itself, and the links move to where their ends
-    point. Each round at least halves the nodes that still have links, and a star of any size takes one. Nothing is
-    gathered in one place.
+    point. Every round takes at least one node out of each group that still has links; chains and stars around a small
+    number shrink much faster. Nothing is gathered in one place.
     """
     links = stored(links.select("a", "b").where("a <> b").distinct(), "links")
     labels = None
