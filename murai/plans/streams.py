@@ -1,7 +1,7 @@
 """Streaming jobs over the topic: reading, landing, publishing and real-time scoring.
 
-The topic table of a folder is read as a file stream (one ``topic_records``
-file); with a broker the same jobs read Kafka through
+The topic table of a folder is read as a file stream (``topic_records``, one
+file or a folder of parts); with a broker the same jobs read Kafka through
 ``murai.streaming.topic.read_kafka_stream``. Each job runs until the backlog
 is processed and keeps its progress in a checkpoint, so running it again
 resumes without repeating a record.
