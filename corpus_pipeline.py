@@ -2,6 +2,9 @@
 
 Each stage is a function of (session, documents, folder of tables) and works on all that the one before it kept. Its
 result is stored before the next one starts, so a lost executor never costs more than one stage.
+
+Documents need doc_id, text, lang and source; further columns, whatever their names, stay as they are up to the last stage.
+Any value may be null, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,15 +25,19 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id, and that once."""
-    kept = lsh_forest.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept.hint("merge"), "doc_id").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """Of each group of near copies keep the document with the smallest id, and that once. Documents without an id stay,
+    as nothing tells which of them are the same."""
+    named = docs.where("doc_id IS NOT NULL")
+    kept = lsh_forest.near_duplicates(named.select("doc_id", "text")).where("kept").select("doc_id").distinct()
+    chosen = named.join(kept.hint("merge"), "doc_id").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return chosen.unionByName(docs.where("doc_id IS NULL"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace every secret by a mark; the documents stay."""
-    masked = secret_entropy.mask_secrets(secret_entropy.find_secrets(docs))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    masked = secret_entropy.mask_secrets(secret_entropy.find_secrets(docs.select("text", F.struct(*docs.columns).alias("row"))))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return masked.select(*[new.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,8 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     taken = source_schedule.mix_sources(docs.select(key.alias("doc_id"), "text", "source"))
     copies = (taken.where("size > 0").withColumn("copies", F.round(F.col("taken") / F.col("size")).cast("int"))
               .where("copies > 0").select(F.col("doc_id").alias("mix_key"), "copies"))
-    chosen = docs.withColumn("mix_key", key).join(copies.hint("merge"), "mix_key")
-    return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    chosen = docs.select(key.alias("mix_key"), F.struct(*docs.columns).alias("row")).join(copies.hint("merge"), "mix_key")
+    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
