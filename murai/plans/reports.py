@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murai.operators.documents import flatten_posts
@@ -12,6 +12,7 @@ from murai.operators import influence
 from murai.plans import sql_parts as q
 from murai.plans.collections import UPSERT_DOCUMENTS_SQL
 from murai.plans.inputs import lexicon_sets, table
+from murai.plans.posts import FACT_ROWS_SQL
 from murai.plans.training import trained_model
 from murai.sources.posts import parse_posts
 from murai.sources.landing import FINISHED_FILE
@@ -110,3 +111,35 @@ SELECT CAST(date_id // 100 AS INTEGER) AS month_id, place_country_code, count(*)
        (count(*) FILTER (WHERE sentiment = 1)) / count(*) AS positive_share
 FROM d LEFT JOIN p ON p.id = d.id WHERE date_id IS NOT NULL GROUP BY 1, 2
 """
+
+
+def trending_hashtags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per local date, the ``k`` hashtags that rose most above their daily average of the seven days before.
+
+    A post counts once per date and tag, however often it was delivered. Only daily totals are sorted, and each task passes
+    on no more than ``k`` of them per date. The first seven dates have no full week before them and give no rows.
+    """
+    fact = flatten_posts(table(spark, tables_dir, "post_feed")).filter(F.col("id").isNotNull() & F.col("date_id").isNotNull())
+    dated = fact.select("id", "date_id", F.unix_date(F.to_date("tweet_timestamp")).alias("day"), "entities_hashtags.text")
+    start = dated.agg(F.min("day")).first()[0]
+    tagged = dated.select("id", "date_id", "day", F.explode("text").alias("hashtag")).filter("hashtag IS NOT NULL").distinct()
+    daily = tagged.groupBy("date_id", "day", "hashtag").agg(F.count("*").alias("posts"))
+    week = Window.partitionBy("hashtag").orderBy("day").rangeBetween(-7, -1)
+    risen = (daily.withColumn("week_before", F.coalesce(F.sum("posts").over(week), F.lit(0)))
+             .withColumn("rise", 7 * F.col("posts") - F.col("week_before"))
+             .filter((F.col("rise") > 0) & (F.col("day") >= (start or 0) + 7)))
+    rank = F.row_number().over(Window.partitionBy("date_id").orderBy(F.desc("rise"), "hashtag"))
+    return risen.withColumn("rank", rank).filter(F.col("rank") <= k).select("date_id", "rank", "hashtag", "posts", "week_before")
+
+
+TRENDING_HASHTAGS_SQL = f"""
+WITH f AS (SELECT id, date_id, CAST(tweet_timestamp AS DATE) AS day, [h.text FOR h IN entities_hashtags] AS tags
+           FROM ({FACT_ROWS_SQL}) WHERE id IS NOT NULL AND date_id IS NOT NULL),
+d AS (SELECT date_id, day, hashtag, count(DISTINCT id) AS posts
+      FROM (SELECT id, date_id, day, unnest(tags) AS hashtag FROM f) WHERE hashtag IS NOT NULL GROUP BY ALL),
+w AS (SELECT a.date_id, a.day, a.hashtag, a.posts, CAST(coalesce(sum(b.posts), 0) AS BIGINT) AS week_before
+      FROM d a LEFT JOIN d b ON b.hashtag = a.hashtag AND b.day BETWEEN a.day - 7 AND a.day - 1 GROUP BY ALL)
+SELECT date_id, CAST(row_number() OVER (PARTITION BY date_id ORDER BY 7 * posts - week_before DESC, hashtag) AS INTEGER) AS rank,
+       hashtag, posts, week_before
+FROM w WHERE 7 * posts > week_before AND day >= (SELECT min(day) FROM f) + 7 QUALIFY rank <= 10
+"""

@@ -56,3 +56,9 @@ def test_influence_equals_the_exact_solution(spark, tmp_path):
     assert sorted(got) == names
     assert all(abs(got[n].score / s - 1) < 1e-3 for n, s in zip(names, exact))
     assert got["b"].mentioned_by == 3 and got["g"].mentioned_by == 0
+
+
+@pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
+def test_trending_hashtags_match_sql(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_same_as_sql(rp.trending_hashtags(spark, d), rp.TRENDING_HASHTAGS_SQL, d)
