@@ -28,7 +28,8 @@ class LexiconSets:
         nonzero = table.filter(F.col("score") != 0).select("lexicon", "word", "score")
         rows = nonzero.limit(max_words + 1).collect()
         if len(rows) > max_words:
-            raise ValueError(f"lexicon has more than the {max_words} scored words that set lookups allow")
+            raise ValueError(f"lexicon has more than the {max_words} scored words that set lookups allow; "
+                             "murai.operators.large_lexicons.joined_scores has no limit")
         sets: dict[str, dict[int, list[str]]] = {}
         for row in rows:
             sets.setdefault(row["lexicon"], {}).setdefault(int(row["score"]), []).append(row["word"])
