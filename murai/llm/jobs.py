@@ -25,8 +25,11 @@ def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts by named kind, all spans, and a digest of the named ones."""
     found = secret_entropy.find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     named = F.filter("secrets", lambda s: s["rank"] < len(secret_entropy.KINDS))
-    counts = [F.size(F.filter("secrets", lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate([*secret_entropy.KINDS, secret_entropy.ENTROPY])]
+
+    def count(rank: int) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["rank"] == rank)).cast("long")
+
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate([*secret_entropy.KINDS, secret_entropy.ENTROPY])]
     return found.select("doc_id", *counts, F.sha2(secret_entropy.span_list(named), 256).alias("base_sha256"),
                         secret_entropy.span_list(F.col("secrets")).alias("spans"))
 
