@@ -60,3 +60,10 @@ def test_very_long_words_are_one_term(spark):
                       F.length(payload.scrub_newlines("t")).alias("s"), F.length(payload.decode_payload("t")).alias("d")).collect()
     assert [r.n for r in terms] == [[390_002, 3], [399_999], [1]]
     assert [r.s for r in terms] == [390_006, 400_000, 400_001] and [r.d for r in terms] == [390_006, 400_000, 400_002]
+
+
+def test_terms_are_stored_beside_those_of_their_document(spark, tables_dir, tmp_path):
+    posts = read_table(spark, tables_dir, "post_feed").limit(300)
+    index = sp.add_posts(spark, sp.SearchIndex(str(tmp_path)), posts)
+    ids = [r.id for r in index.read(spark, "terms").select("id").collect()]
+    assert ids and sum(a != b for a, b in zip(ids, ids[1:])) + 1 == len(set(ids))
