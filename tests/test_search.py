@@ -67,3 +67,17 @@ def test_terms_are_stored_beside_those_of_their_document(spark, tables_dir, tmp_
     index = sp.add_posts(spark, sp.SearchIndex(str(tmp_path)), posts)
     ids = [r.id for r in index.read(spark, "terms").select("id").collect()]
     assert ids and sum(a != b for a, b in zip(ids, ids[1:])) + 1 == len(set(ids))
+
+
+def test_documents_are_brought_together_before_they_are_sorted(spark, tables_dir, tmp_path, monkeypatch):
+    plans, latest = [], sp.latest_per_key
+
+    def planned(df, **kwargs):
+        found = latest(df, **kwargs)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(sp, "latest_per_key", planned)
+    sp.add_posts(spark, sp.SearchIndex(str(tmp_path)), read_table(spark, tables_dir, "post_feed"))
+    below_shuffle = plans[0].split("Exchange hashpartitioning(id", 1)[1]
+    assert "Sort" not in below_shuffle and "InMemoryTableScan" not in below_shuffle
