@@ -18,6 +18,10 @@ from murai.sources.posts import parse_object
 from murai.storage import file_names
 
 
+#: Up to so many deleted keys are sent to every task, which saves shuffling the tables that they leave.
+FEW_KEYS = 500_000
+
+
 def _nested(*names: str) -> T.StructType:
     """The schema of a JSON object that holds a number below the given keys."""
     kind: T.DataType = T.LongType()
@@ -33,6 +37,10 @@ def delete_notices(spark: SparkSession, archive: str) -> DataFrame:
     return lines.select(notice["delete"]["status"]["id"].alias("id")).filter("id IS NOT NULL").distinct()
 
 
+def _sent_if_few(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
+
+
 def drop_rows(rows: DataFrame, path: str, folders: list[str], width: int, key: Column, gone: DataFrame) -> list[int]:
     """Write every load of a table that has a row with a ``gone`` key again, without these rows; returns the loads.
 
@@ -64,11 +72,13 @@ def apply_deletions(spark: SparkSession, paths: LoadPaths, notices: DataFrame |
     if notices is not None:
         named = named.unionByName(notices.select(F.col("id").cast("bigint")).filter("id IS NOT NULL"))
     wh.remember_deleted(named.distinct(), paths.deleted)
-    ids = wh.deleted_posts(spark, paths.deleted)
+    ids = _sent_if_few(wh.deleted_posts(spark, paths.deleted))
     archive = wh.read_archive(spark, paths.archive, with_load=True)
-    line_id = parse_object("line", _nested("id"))["id"]
-    places = (archive.withColumn("id", line_id).join(ids, "id", "left_semi")
-              .select(F.struct("file_name", "line_no").alias("place")).distinct())
+    # The archived lines are parsed once, to find those of deleted posts; from then on their places name them.
+    line_id, place, line_key = parse_object("line", _nested("id"))["id"], ("file_name", "line_no"), F.xxhash64("line")
+    lines = (archive.withColumn("id", line_id).join(ids, "id", "left_semi")
+             .select(*place, line_key.alias("hash")).distinct().persist())
+    lines = _sent_if_few(lines)
     document_post = F.regexp_extract("id", r"^(-?\d+)-", 1).try_cast("bigint")
     by_date = [*FACT_PARTITIONS, wh.LOAD]
     drop_rows(wh.read_fact(spark, paths.fact, with_load=True), paths.fact, by_date, wh.KEY_WIDTH, F.col("id"), ids)
@@ -78,8 +88,10 @@ def apply_deletions(spark: SparkSession, paths: LoadPaths, notices: DataFrame |
         stored = f"{paths.search}/{name}"
         drop_rows(wh.read_committed(spark, stored, BATCH), stored, [BATCH], 12, document_post, ids)
     rejects = f"{paths.search}/rejects"  # their ids may be missing, so they are found by their lines
-    drop_rows(wh.read_committed(spark, rejects), rejects, [wh.LOAD], wh.KEY_WIDTH, F.struct("file_name", "line_no"), places)
-    drop_rows(archive, paths.archive, ["archive_date", wh.LOAD], wh.KEY_WIDTH, line_id, ids)
+    drop_rows(wh.read_committed(spark, rejects), rejects, [wh.LOAD], wh.KEY_WIDTH, F.struct(*place), lines.select(F.struct(*place)))
+    drop_rows(archive, paths.archive, ["archive_date", wh.LOAD], wh.KEY_WIDTH, F.struct(*place, line_key.alias("hash")),
+              lines.select(F.struct(*place, "hash")))
+    lines.unpersist()
     return wh.read_fact(spark, paths.fact)
 
 

@@ -72,3 +72,16 @@ def test_alerts_come_once_with_the_first_batch_that_finds_them(spark, tables_dir
     at_once = str(tmp_path / "at-once")
     alerts.report_matches(spark, index, at_once, searches)
     assert {(r.search, r.id): r.batch for r in wh.read_committed(spark, at_once).collect()} == seen
+
+
+def test_tables_are_not_shuffled_to_drop_a_few_rows(spark, monkeypatch):
+    rows = spark.range(1000).withColumnRenamed("id", "key")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for few, join in ((3, "BroadcastHashJoin"), (2, "SortMergeJoin")):
+            monkeypatch.setattr(co, "FEW_KEYS", few)
+            left = rows.join(co._sent_if_few(spark.range(3).toDF("key")), "key", "left_anti")
+            assert join in left._jdf.queryExecution().executedPlan().toString() and left.count() == 997
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
