@@ -27,16 +27,21 @@ def account_influence(links: DataFrame, accounts: DataFrame, damping: float = DA
     the same holds for all later steps, so r / (1 - r) times the last step
     bounds what is to come; all that is still under way bounds it too.
     """
-    shared_root(links.sparkSession)
-    degree = links.groupBy("author").agg(F.count(F.lit(1)).alias("n"))
-    passes = links.join(degree, "author").select(
-        F.col("author").alias("account"), F.col("mentioned").alias("to"), (F.lit(damping) / F.col("n")).alias("share"))
+    spark = links.sparkSession
+    shared_root(spark)
+    # Steps know accounts by number, which is quicker to send, sort and compare than names. Kept, as a second run could number anew.
+    numbered = accounts.select("screen_name", F.monotonically_increasing_id().alias("account")).checkpoint()
+    authors = numbered.select(F.col("screen_name").alias("author"), F.col("account").alias("from"))
+    mentioned = numbered.select(F.col("screen_name").alias("mentioned"), F.col("account").alias("to"))
+    pairs = links.join(authors, "author").join(mentioned, "mentioned").select("from", "to").persist()
+    degree = pairs.groupBy("from").agg(F.count(F.lit(1)).alias("n"))
+    passes = pairs.join(degree, "from").select(F.col("from").alias("account"), "to", (F.lit(damping) / F.col("n")).alias("share"))
     # A link of each account to itself carries its sum so far, so every step is one join and one sum.
-    keeps = accounts.select(F.col("screen_name").alias("account"), F.col("screen_name").alias("to"),
-                            F.lit(None).cast("double").alias("share"))
-    graph = passes.unionByName(keeps).repartition("account").persist()
-    state = accounts.select(F.col("screen_name").alias("account"), F.lit(1.0).alias("moving"), F.lit(1.0).alias("total"),
-                            F.lit(1.0).alias("before"))
+    keeps = numbered.select("account", F.col("account").alias("to"), F.lit(None).cast("double").alias("share"))
+    # Sorted and parted once as the joins need it, so that a step only sends and sorts what moves.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    graph = passes.unionByName(keeps).repartition(parts, "account").sortWithinPartitions("account").persist()
+    state = numbered.select("account", F.lit(1.0).alias("moving"), F.lit(1.0).alias("total"), F.lit(1.0).alias("before"))
     while True:
         for _ in range(STEPS_PER_CHECK):
             moved = F.col("share") * F.col("moving")
@@ -52,8 +57,8 @@ def account_influence(links: DataFrame, accounts: DataFrame, damping: float = DA
         if (sums["moving"] or 0.0) * damping / (1 - damping) <= tolerance or (
                 r < 1 and sums["change"] * r / (1 - r) <= tolerance):
             break
-    fans = links.groupBy(F.col("mentioned").alias("account")).agg(F.count(F.lit(1)).alias("mentioned_by"))
+    fans = pairs.groupBy(F.col("to").alias("account")).agg(F.count(F.lit(1)).alias("mentioned_by"))
     graph.unpersist()
-    return state.join(fans, "account", "left").select(
-        F.col("account").alias("screen_name"), F.coalesce("mentioned_by", F.lit(0)).cast("bigint").alias("mentioned_by"),
+    return numbered.join(state, "account").join(fans, "account", "left").select(
+        "screen_name", F.coalesce("mentioned_by", F.lit(0)).cast("bigint").alias("mentioned_by"),
         (F.col("total") / F.lit(sums["total"] or 1.0)).alias("score"))

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from murai.operators.influence import account_influence
 from murai.plans import posts as pp
 from murai.plans import reports as rp
 from murai.sources.posts import parse_posts
@@ -62,3 +63,18 @@ def test_influence_equals_the_exact_solution(spark, tmp_path):
 def test_trending_hashtags_match_sql(spark, request, folder):
     d = request.getfixturevalue(folder)
     assert_same_as_sql(rp.trending_hashtags(spark, d), rp.TRENDING_HASHTAGS_SQL, d)
+
+
+def test_influence_passes_numbers_along_the_links(spark, monkeypatch):
+    kept, checkpoint = [], type(spark.range(1)).checkpoint
+
+    def keep(df, *args, **kwargs):
+        kept.append(dict(df.dtypes))
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", keep)
+    links = spark.createDataFrame([("a", "b"), ("c", "b")], "author string, mentioned string")
+    scores = account_influence(links, spark.createDataFrame([("a",), ("b",), ("c",)], "screen_name string"))
+    assert {r.screen_name: r.mentioned_by for r in scores.collect()} == {"a": 0, "b": 2, "c": 0}
+    steps = [columns for columns in kept if "moving" in columns]
+    assert steps and all("string" not in columns.values() for columns in steps)
