@@ -12,6 +12,8 @@ see whole files only.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ ROLL_SECONDS = 300
 ROW_BITS = 33
 #: What the name of a file that is still being written ends in.
 OPEN = ".tmp"
+#: Files that are named at the same time: each takes the storage several calls, and a large batch has thousands of them.
+NAMED_AT_ONCE = 16
 
 
 def landing_lines(records: DataFrame) -> DataFrame:
@@ -58,7 +62,8 @@ def land_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
     if written is None:
         attempt = new_attempt()
         files = roll_files(landing_lines(batch), batch_id).withColumn("open_name", F.concat("file_name", F.lit(OPEN)))
-        (files.repartition("open_name").sortWithinPartitions("open_name", "line_no").select("open_name", "line")
+        # Numbering the lines has brought each file's lines to one task.
+        (files.sortWithinPartitions("open_name", "line_no").select("open_name", "line")
          .write.partitionBy("open_name").text(f"{folder}/_open/{int(batch_id):012d}.{attempt}"))
         log.commit([batch_id], attempt)
         written = f"{int(batch_id):012d}.{attempt}"
@@ -67,7 +72,10 @@ def land_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
 
 def name_files(spark: SparkSession, folder: str, opened: str) -> None:
     """Move the finished files of one write into the landing folder."""
-    for part in file_names(spark, opened):
+    def name_file(part: str) -> None:
         name = part.removeprefix("open_name=").removesuffix(OPEN)
         for file in file_names(spark, f"{opened}/{part}") if name != part else []:
             move_file(spark, f"{opened}/{part}/{file}", f"{folder}/{name}")
+
+    with ThreadPoolExecutor(NAMED_AT_ONCE) as pool:
+        list(pool.map(name_file, file_names(spark, opened)))

@@ -192,3 +192,20 @@ def test_a_warm_micro_batch_is_one_write_and_one_commit(spark, tables_dir, tmp_p
     assert len(list(tmp_path.glob("_commits/*.parquet"))) == 6
     docs = read_latest(spark, str(tmp_path / "table=sentiment"))
     assert docs.count() > 90 and {r["_version_"] for r in docs.collect()} == {5}
+
+
+def test_landing_files_are_named_at_the_same_time(spark, tmp_path, monkeypatch):
+    from threading import Barrier
+    from murai.streaming import landing
+    opened, together, move = tmp_path / "_open" / "1", Barrier(3, timeout=20), landing.move_file
+    for name in "abc":
+        (opened / f"open_name={name}.tmp").mkdir(parents=True)
+        (opened / f"open_name={name}.tmp" / "part-0.txt").write_text(name)
+
+    def wait_and_move(*args):
+        together.wait()
+        move(*args)
+
+    monkeypatch.setattr(landing, "move_file", wait_and_move)
+    landing.name_files(spark, str(tmp_path), str(opened))
+    assert [(tmp_path / name).read_text() for name in "abc"] == ["a", "b", "c"]
